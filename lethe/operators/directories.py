@@ -187,8 +187,8 @@ def quota_usage(inventory: DataFrame) -> DataFrame:
     )
     return out.withColumns(
         {
-            "over_names": (F.col("nsquota") > 0) & (F.col("names_used") > F.col("nsquota")),
-            "over_space": (F.col("dsquota") > 0) & (F.col("space_used") > F.col("dsquota")),
+            "over_names": F.coalesce((F.col("nsquota") > 0) & (F.col("names_used") > F.col("nsquota")), F.lit(False)),
+            "over_space": F.coalesce((F.col("dsquota") > 0) & (F.col("space_used") > F.col("dsquota")), F.lit(False)),
         }
     )
 

@@ -1,20 +1,21 @@
-"""Reference SQL kept beside the jobs: DuckDB statements that state expected results.
+"""Reference SQL by job name.
 
-Each ``<job>.sql`` file in the package folder of a job is a plain SQL
-statement over the stored tables registered as views under their names.
-The test suite compares every job that has one against it.
+The statements live beside the code they check (``operators/sql.py``,
+``plans/sql.py``, ``sources/sql.py``); this module only names them.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
-
-_ROOT = Path(__file__).resolve().parent
+from lethe.operators import sql as op_sql
+from lethe.plans import sql as plan_sql
+from lethe.sources import sql as src_sql
 
 
 def oracle_queries() -> dict[str, str]:
-    """Map of job name to its reference SQL, found as ``*.sql`` files in the package."""
+    """Map of job name to its DuckDB statement over the stored tables."""
     out = {}
-    for f in sorted(_ROOT.rglob("*.sql")):
-        out[f.stem] = f.read_text()
+    for module in (op_sql, plan_sql, src_sql):
+        for name, value in vars(module).items():
+            if name.endswith("_SQL") and isinstance(value, str):
+                out[name[: -len("_SQL")].lower()] = value
     return out

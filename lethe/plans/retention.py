@@ -343,7 +343,7 @@ def nested_target_reduction(plan: DataFrame, root_uri: str = "hdfs://cluster") -
         .select("path")
         .distinct()
     )
-    return items.join(nested, "path", "left_anti")
+    return items.join(nested, "path", "left_anti").select("kind", "path")
 
 
 def reclaimable_space_by_database(table_plan: DataFrame, partition_plan: DataFrame) -> DataFrame:
