@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TRASH_SEGMENT = ".Trash"
@@ -65,21 +65,22 @@ def collapse_slashes(text: Column | str) -> Column:
     return F.when(collapsed == "/", collapsed).otherwise(F.regexp_replace(collapsed, "/$", ""))
 
 
-def ancestors_inclusive(dir_col: Column | str) -> Column:
-    """Array of ``dir`` and every proper prefix of it that ends before a '/'.
+def explode_prefixes(df: DataFrame, col: str, out: str, include_self: bool = True) -> DataFrame:
+    """One row per directory prefix of ``col``: the input row repeated with ``out`` set.
 
-    The empty root is left out, so '' gives an empty array, '/a/b' gives
-    ['/a', '/a/b'] and a relative 'a/b' gives ['a', 'a/b'].
+    Prefixes are the texts before each '/', the empty root left out; with
+    ``include_self`` the value itself is added. So '/a/b' gives '/a' and
+    '/a/b' (or only '/a'), and '' gives no row. The prefixes come from
+    ``explode(sequence(...))`` and ``substring_index``, both generated code,
+    so the cost per row is linear in the path depth.
     """
-    d = _col(dir_col)
-    parts = F.split(d, "/", -1)
-    prefixes = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda k: F.array_join(F.slice(parts, 1, k), "/"))
-    return F.filter(prefixes, lambda p: p != F.lit(""))
-
-
-def proper_ancestors(path: Column | str) -> Column:
-    """Array of the proper prefixes of ``path`` that end before a '/', root excluded."""
-    return ancestors_inclusive(parent_dir(path))
+    c = F.col(col)
+    segments = F.length(c) - F.length(F.replace(c, F.lit("/"), F.lit(""))) + F.lit(1)
+    last = segments if include_self else segments - F.lit(1)
+    ks = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
+    exploded = df.withColumn("_prefix_k", F.explode(ks))
+    prefix = F.expr(f"substring_index(`{col}`, '/', _prefix_k)")
+    return exploded.withColumn(out, prefix).drop("_prefix_k").where(F.col(out) != F.lit(""))
 
 
 def split_location(location: Column | str) -> tuple[Column, Column, Column]:

@@ -47,10 +47,17 @@ def parse_dump_time(text: Column | str) -> Column:
     return F.when(t.rlike(DUMP_TIME_REGEX), parsed)
 
 
+KNOWN_TIME_FLOOR_TEXT = "1970-01-02 00:00"
+
+
 def known_time(text: Column | str) -> Column:
-    """Parsed time, or NULL when it doesn't parse or lies before 1970-01-02 (unknown)."""
-    parsed = parse_dump_time(text)
-    return F.when(parsed >= F.lit(KNOWN_TIME_FLOOR), parsed)
+    """Parsed time, or NULL when it doesn't parse or lies before 1970-01-02 (unknown).
+
+    Well-formed text sorts like the time it names, so the floor is checked on
+    the text and the value is parsed only once.
+    """
+    t = _col(text)
+    return F.when(t >= F.lit(KNOWN_TIME_FLOOR_TEXT), parse_dump_time(t))
 
 
 def is_known_text(text: Column | str) -> Column:

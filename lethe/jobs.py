@@ -240,12 +240,8 @@ def nested_target_reduction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reclaimable_space_by_database(spark: SparkSession, tables_dir: str) -> DataFrame:
-    fs = read_inventory(spark, tables_dir)
-    c = read_catalog(spark, tables_dir)
-    expired = dirs.expired_directories(fs, DAILY_POLICY)
     return plans.reclaimable_space_by_database(
-        plans.table_cleanup_plan(fs, c, DAILY_POLICY, None, expired),
-        plans.partition_cleanup_plan(fs, c, DAILY_POLICY, None, expired),
+        plans.catalog_cleanup_plan(read_inventory(spark, tables_dir), read_catalog(spark, tables_dir), DAILY_POLICY)
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lethe.functions.partitions import partition_clause, partition_pairs, qualified_name
-from lethe.functions.paths import ancestors_inclusive, parent_dir, proper_ancestors, same_cluster_path, split_location
+from lethe.functions.paths import explode_prefixes, parent_dir, same_cluster_path, split_location
 from lethe.functions.times import is_known_text
 from lethe.operators.directories import file_rows, rollup_to_ancestors
 from lethe.sources.tables import Catalog
@@ -177,13 +177,13 @@ def orphan_directories(inventory: DataFrame, catalog: Catalog, warehouse_root: s
     claimed = _claimed_paths(catalog)
     db_paths = catalog.dbs.select(same_cluster_path("db_location_uri").alias("dir")).where(F.col("dir").isNotNull())
     # Directories that are a claim or have a claim beneath them.
-    claim_and_up = claimed.select(F.explode(ancestors_inclusive("path")).alias("dir")).distinct()
+    claim_and_up = explode_prefixes(claimed, "path", "dir").select("dir").distinct()
     dirs = inventory.where((F.col("replication") == 0) & F.col("path").startswith(warehouse_root + "/")).select(
         F.col("path").alias("dir")
     ).distinct()
     cand = dirs.join(claim_and_up, "dir", "left_anti").join(db_paths, "dir", "left_anti")
     under_claim = (
-        cand.select("dir", F.explode(proper_ancestors("dir")).alias("path"))
+        explode_prefixes(cand.select("dir"), "dir", "path", include_self=False)
         .join(claimed, "path", "left_semi")
         .select("dir")
     )
@@ -226,7 +226,7 @@ def catalog_usage(inventory: DataFrame, catalog: Catalog) -> DataFrame:
     """
     objs = catalog_objects(catalog).where(F.col("path").isNotNull()).select("tbl_id", "path").distinct()
     nested = (
-        objs.select("tbl_id", "path", F.explode(proper_ancestors("path")).alias("anc"))
+        explode_prefixes(objs.select("tbl_id", "path"), "path", "anc", include_self=False)
         .join(objs.select("tbl_id", F.col("path").alias("anc")), ["tbl_id", "anc"], "left_semi")
         .select("tbl_id", "path")
     )
@@ -270,7 +270,7 @@ def file_table_attribution(inventory: DataFrame, catalog: Catalog) -> DataFrame:
     )
     files = file_rows(inventory).select("path", parent_dir("path").alias("dir")).distinct()
     dirs = files.select("dir").distinct()
-    cands = dirs.select("dir", F.explode(ancestors_inclusive("dir")).alias("anc")).join(objs, "anc")
+    cands = explode_prefixes(dirs.select("dir"), "dir", "anc").join(objs, "anc")
     nearest_len = cands.groupBy("dir").agg(F.max(F.length("anc")).alias("len"))
     nearest = cands.join(nearest_len, "dir").where(F.length("anc") == F.col("len")).drop("len", "anc")
     return files.join(nearest, "dir").select("path", "kind", "dbname", "tbl_name", "part_name").distinct()

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lethe.functions.paths import TRASH_SEGMENT, ancestors_inclusive, has_segment, parent_dir
+from lethe.functions.paths import TRASH_SEGMENT, explode_prefixes, has_segment, parent_dir
 from lethe.functions.times import is_known_text, known_time
 from lethe.policy import RetentionPolicy
 
@@ -39,10 +39,9 @@ def rollup_to_ancestors(by_dir: DataFrame, sums: list[str], maxes: list[str], in
     ``maxes`` maximised over everything beneath it at any depth. The
     empty root is left out unless ``include_root`` adds '/' for every file.
     """
-    anc = ancestors_inclusive("dir")
+    exploded = explode_prefixes(by_dir.select("dir", *sums, *maxes), "dir", "anc").drop("dir")
     if include_root:
-        anc = F.array_union(anc, F.array(F.lit("/")))
-    exploded = by_dir.select(F.explode(anc).alias("anc"), *sums, *maxes)
+        exploded = exploded.unionByName(by_dir.select(F.lit("/").alias("anc"), *sums, *maxes))
     aggs = [F.sum(c).alias(c) for c in sums] + [F.max(c).alias(c) for c in maxes]
     return exploded.groupBy(F.col("anc").alias("dir")).agg(*aggs)
 
@@ -59,7 +58,7 @@ def expired_directories(inventory: DataFrame, policy: RetentionPolicy) -> DataFr
         parent_dir("path").alias("dir"),
         F.col("filesize"),
         F.col("accesstime"),
-        policy.eligible().alias("eligible"),
+        policy.eligible_flag().alias("eligible"),
     )
     by_dir = files.groupBy("dir").agg(
         F.count(F.lit(1)).alias("file_count"),
@@ -221,11 +220,9 @@ def empty_directory_prune(inventory: DataFrame, file_plan: DataFrame) -> DataFra
     ).groupBy("dir").agg(F.min(F.col("allowed").cast("int")).alias("allowed"))
     # Blockers: every ancestor of a remaining file, and every proper ancestor of a
     # directory that is not allowed (such a directory stays and so do its parents).
-    file_blocks = remaining.select(parent_dir("path").alias("dir")).distinct().select(
-        F.explode(ancestors_inclusive("dir")).alias("dir")
-    )
+    file_blocks = explode_prefixes(remaining.select(parent_dir("path").alias("d")).distinct(), "d", "dir").select("dir")
     kept_dirs = dirs.where(F.col("allowed") == 0).select(parent_dir("dir").alias("dir"))
-    dir_blocks = kept_dirs.select(F.explode(ancestors_inclusive("dir")).alias("dir"))
+    dir_blocks = explode_prefixes(kept_dirs.select(F.col("dir").alias("d")), "d", "dir").select("dir")
     blocked = file_blocks.unionByName(dir_blocks).distinct()
     removed = dirs.where(F.col("allowed") == 1).join(blocked, "dir", "left_anti")
     return removed.select("dir", F.size(F.filter(F.split("dir", "/"), lambda s: s != "")).cast("int").alias("depth"))

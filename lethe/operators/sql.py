@@ -340,12 +340,11 @@ FROM tc LEFT JOIN u ON u.tbl_id = tc.tbl_id WHERE tc.tbl_type <> 'VIRTUAL_VIEW'
 """
 
 FILE_TABLE_ATTRIBUTION_SQL = f"""
-WITH {OBJECTS_CTE}, o AS (SELECT * FROM objs WHERE path IS NOT NULL),
+WITH {OBJECTS_CTE}, o AS (SELECT kind, dbname, tbl_name, part_name, path AS anc FROM objs WHERE path IS NOT NULL),
 f AS (SELECT DISTINCT path FROM fsimage WHERE replication > 0),
-c AS (
-  SELECT f.path, o.kind, o.dbname, o.tbl_name, o.part_name, length(o.path) AS len
-  FROM f JOIN o ON starts_with(f.path, o.path || '/')
-)
+pre AS (SELECT path, unnest(range(1, len(string_split(path, '/')))) AS i FROM f),
+a AS (SELECT path, array_to_string(string_split(path, '/')[1:i], '/') AS anc FROM pre),
+c AS (SELECT a.path, o.kind, o.dbname, o.tbl_name, o.part_name, length(o.anc) AS len FROM a JOIN o ON o.anc = a.anc)
 SELECT DISTINCT path, kind, dbname, tbl_name, part_name
 FROM (SELECT *, max(len) OVER (PARTITION BY path) AS best FROM c) WHERE len = best
 """

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lethe.functions.partitions import partition_clause, partition_pairs, qualified_name, quoted_table
-from lethe.functions.paths import ancestors_inclusive, cluster_path, parent_dir, proper_ancestors
+from lethe.functions.paths import cluster_path, explode_prefixes, parent_dir
 from lethe.functions.times import is_known_text, known_time
 from lethe.operators.catalog import VIEW_TYPE, conventional_location, object_name, table_rows
 from lethe.operators.directories import expired_directories, file_rows, rollup_to_ancestors
@@ -68,6 +68,100 @@ def _excluded(policy: RetentionPolicy, exclusions: DataFrame | None, df: DataFra
     return out
 
 
+def _table_candidates(catalog: Catalog, root_uri: str) -> DataFrame:
+    """Unpartitioned tables (not views) whose location no other object overlaps.
+
+    Overlap is decided on the catalog alone: another object at the same
+    path, beneath it, or containing it. Every check is an equality join on
+    exploded ancestor paths, so its cost grows with the catalog, not with
+    the inventory.
+    """
+    objs = _objects(catalog, root_uri)
+    keyed = catalog.partition_keys.select("tbl_id").distinct()
+    tables = (
+        table_rows(catalog)
+        .where(F.col("tbl_type") != VIEW_TYPE)
+        .join(keyed, "tbl_id", "left_anti")
+        .withColumn("path", cluster_path("location", root_uri))
+        .where(F.col("path").isNotNull())
+    )
+    shared = objs.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("path")
+    holds_other = explode_prefixes(objs.select("path"), "path", "anc", include_self=False).select(
+        F.col("anc").alias("path")
+    ).distinct()
+    paths = objs.select(F.col("path").alias("anc")).distinct()
+    inside_other = (
+        explode_prefixes(objs.select("path"), "path", "anc", include_self=False)
+        .join(paths, "anc", "left_semi")
+        .select("path")
+        .distinct()
+    )
+    return (
+        tables.join(shared, "path", "left_anti")
+        .join(holds_other, "path", "left_anti")
+        .join(inside_other, "path", "left_anti")
+        .select(
+            F.lit("table").alias("kind"),
+            "dbname",
+            "tbl_name",
+            F.lit(None).cast("string").alias("part_name"),
+            "location",
+            "path",
+        )
+    )
+
+
+def _partition_candidates(catalog: Catalog, root_uri: str) -> DataFrame:
+    """Partitions whose location no other object shares and that lie beneath no
+    table location other than their own table's."""
+    objs = _objects(catalog, root_uri)
+    parts = _partition_locations(catalog).withColumn("path", cluster_path("part_location", root_uri)).where(
+        F.col("path").isNotNull()
+    )
+    shared = objs.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("path")
+    table_paths = objs.where(F.col("kind") == "table").select(F.col("tbl_id").alias("owner"), F.col("path").alias("anc"))
+    inside_other = (
+        explode_prefixes(parts.select("part_id", "tbl_id", "path"), "path", "anc", include_self=False)
+        .join(table_paths, "anc")
+        .where(F.col("owner") != F.col("tbl_id"))
+        .select("part_id")
+        .distinct()
+    )
+    return (
+        parts.join(shared, "path", "left_anti")
+        .join(inside_other, "part_id", "left_anti")
+        .select(
+            F.lit("partition").alias("kind"),
+            "dbname",
+            "tbl_name",
+            "part_name",
+            F.col("part_location").alias("location"),
+            "path",
+        )
+    )
+
+
+def catalog_cleanup_plan(
+    inventory: DataFrame,
+    catalog: Catalog,
+    policy: RetentionPolicy,
+    exclusions: DataFrame | None = None,
+    expired: DataFrame | None = None,
+) -> DataFrame:
+    """Planned tables and partitions together, from one join with the expired directories.
+
+    Columns: kind, dbname, tbl_name, part_name, location, file_count, bytes,
+    last_access. The directory roll-up over the inventory is computed once
+    and joined once, whichever kinds the caller keeps afterwards.
+    """
+    expired = expired if expired is not None else expired_directories(inventory, policy)
+    cands = _table_candidates(catalog, policy.root_uri).unionByName(_partition_candidates(catalog, policy.root_uri))
+    planned = cands.join(expired.select(F.col("dir").alias("path"), "file_count", "bytes", "last_access"), "path")
+    return _excluded(policy, exclusions, planned).select(
+        "kind", "dbname", "tbl_name", "part_name", "location", "file_count", "bytes", "last_access"
+    )
+
+
 def table_cleanup_plan(
     inventory: DataFrame,
     catalog: Catalog,
@@ -82,31 +176,8 @@ def table_cleanup_plan(
     or partition location equals, contains or lies beneath its own.
     """
     expired = expired if expired is not None else expired_directories(inventory, policy)
-    keyed = catalog.partition_keys.select("tbl_id").distinct()
-    cands = (
-        table_rows(catalog)
-        .where(F.col("tbl_type") != VIEW_TYPE)
-        .join(keyed, "tbl_id", "left_anti")
-        .withColumn("path", cluster_path("location", policy.root_uri))
-        .join(expired.select(F.col("dir").alias("path"), "file_count", "bytes", "last_access"), "path")
-    )
-    objs = _objects(catalog, policy.root_uri)
-    # Objects at or beneath each candidate path; more than the candidate itself is a conflict.
-    at_or_below = (
-        objs.select("kind", "id", F.explode(ancestors_inclusive("path")).alias("path"))
-        .join(cands.select("path").distinct(), "path", "left_semi")
-        .groupBy("path")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    crowded = at_or_below.where(F.col("n") > 1).select("path")
-    # Another object containing the candidate path.
-    obj_paths = objs.select(F.col("path").alias("anc")).distinct()
-    contained = (
-        cands.select("path", F.explode(proper_ancestors("path")).alias("anc"))
-        .join(obj_paths, "anc", "left_semi")
-        .select("path")
-    )
-    planned = cands.join(crowded, "path", "left_anti").join(contained, "path", "left_anti")
+    cands = _table_candidates(catalog, policy.root_uri)
+    planned = cands.join(expired.select(F.col("dir").alias("path"), "file_count", "bytes", "last_access"), "path")
     return _excluded(policy, exclusions, planned).select(*TABLE_PLAN_COLUMNS)
 
 
@@ -124,25 +195,11 @@ def partition_cleanup_plan(
     own.
     """
     expired = expired if expired is not None else expired_directories(inventory, policy)
-    cands = (
-        _partition_locations(catalog)
-        .withColumn("path", cluster_path("part_location", policy.root_uri))
-        .join(expired.select(F.col("dir").alias("path"), "file_count", "bytes", "last_access"), "path")
-    )
-    objs = _objects(catalog, policy.root_uri)
-    same = objs.join(cands.select("path").distinct(), "path", "left_semi").groupBy("path").agg(
-        F.count(F.lit(1)).alias("n")
+    cands = _partition_candidates(catalog, policy.root_uri)
+    planned = cands.join(expired.select(F.col("dir").alias("path"), "file_count", "bytes", "last_access"), "path")
+    return _excluded(policy, exclusions, planned).select(
+        "dbname", "tbl_name", "part_name", F.col("location").alias("part_location"), "file_count", "bytes", "last_access"
     )
-    crowded = same.where(F.col("n") > 1).select("path")
-    table_paths = objs.where(F.col("kind") == "table").select(F.col("tbl_id").alias("owner"), F.col("path").alias("anc"))
-    inside_other = (
-        cands.select("part_id", "tbl_id", F.explode(proper_ancestors("path")).alias("anc"))
-        .join(table_paths, "anc")
-        .where(F.col("owner") != F.col("tbl_id"))
-        .select("part_id")
-    )
-    planned = cands.join(crowded, "path", "left_anti").join(inside_other, "part_id", "left_anti")
-    return _excluded(policy, exclusions, planned).select(*PARTITION_PLAN_COLUMNS)
 
 
 def combined_cleanup_plan(
@@ -154,10 +211,8 @@ def combined_cleanup_plan(
     """File, table and partition plans in one shape for review.
 
     Columns: kind, dbname, tbl_name, part_name, location, last_access,
-    file_count, bytes. The expired-directory roll-up is shared by both
-    catalog plans within the one query plan.
+    file_count, bytes.
     """
-    expired = expired_directories(inventory, policy)
     files = file_cleanup_plan(inventory, policy).select(
         F.lit("file").alias("kind"),
         F.lit(None).cast("string").alias("dbname"),
@@ -168,41 +223,19 @@ def combined_cleanup_plan(
         F.lit(1).cast("bigint").alias("file_count"),
         F.col("filesize").alias("bytes"),
     )
-    tables = table_cleanup_plan(inventory, catalog, policy, exclusions, expired).select(
-        F.lit("table").alias("kind"),
-        "dbname",
-        "tbl_name",
-        F.lit(None).cast("string").alias("part_name"),
-        "location",
-        "last_access",
-        "file_count",
-        "bytes",
-    )
-    parts = partition_cleanup_plan(inventory, catalog, policy, exclusions, expired).select(
-        F.lit("partition").alias("kind"),
-        "dbname",
-        "tbl_name",
-        "part_name",
-        F.col("part_location").alias("location"),
-        "last_access",
-        "file_count",
-        "bytes",
+    objects = catalog_cleanup_plan(inventory, catalog, policy, exclusions).select(
+        "kind", "dbname", "tbl_name", "part_name", "location", "last_access", "file_count", "bytes"
     )
-    return files.unionByName(tables).unionByName(parts)
+    return files.unionByName(objects)
 
 
 def cleanup_plan_with_exclusions(
     inventory: DataFrame, catalog: Catalog, policy: RetentionPolicy, exclusions: DataFrame
 ) -> DataFrame:
     """Table and partition plans after avoided databases and listed tables are withheld."""
-    expired = expired_directories(inventory, policy)
-    tables = table_cleanup_plan(inventory, catalog, policy, exclusions, expired).select(
-        F.lit("table").alias("kind"), "dbname", "tbl_name", F.lit(None).cast("string").alias("part_name"), "location"
-    )
-    parts = partition_cleanup_plan(inventory, catalog, policy, exclusions, expired).select(
-        F.lit("partition").alias("kind"), "dbname", "tbl_name", "part_name", F.col("part_location").alias("location")
+    return catalog_cleanup_plan(inventory, catalog, policy, exclusions).select(
+        "kind", "dbname", "tbl_name", "part_name", "location"
     )
-    return tables.unionByName(parts)
 
 
 def _literal_stale_dirs(inventory: DataFrame, policy: RetentionPolicy) -> DataFrame:
@@ -250,7 +283,7 @@ def _diff(kind: str, literal: DataFrame, safe: DataFrame) -> DataFrame:
 
 def literal_vs_safe_diff(inventory: DataFrame, catalog: Catalog, policy: RetentionPolicy) -> DataFrame:
     """Items that exactly one of the literal and the safe selections holds."""
-    expired = expired_directories(inventory, policy)
+    planned = catalog_cleanup_plan(inventory, catalog, policy)
     files = _diff(
         "file",
         file_cleanup_plan_literal(inventory, policy).select(F.col("path").alias("item")),
@@ -260,13 +293,13 @@ def literal_vs_safe_diff(inventory: DataFrame, catalog: Catalog, policy: Retenti
     tables = _diff(
         "table",
         table_cleanup_plan_literal(inventory, catalog, policy).select(tname.alias("item")),
-        table_cleanup_plan(inventory, catalog, policy, None, expired).select(tname.alias("item")),
+        planned.where(F.col("kind") == "table").select(tname.alias("item")),
     )
     pname = F.concat(tname, F.lit("/"), F.col("part_name"))
     parts = _diff(
         "partition",
         partition_cleanup_plan_literal(inventory, catalog, policy).select(pname.alias("item")),
-        partition_cleanup_plan(inventory, catalog, policy, None, expired).select(pname.alias("item")),
+        planned.where(F.col("kind") == "partition").select(pname.alias("item")),
     )
     return files.unionByName(tables).unionByName(parts)
 
@@ -338,7 +371,7 @@ def nested_target_reduction(plan: DataFrame, root_uri: str = "hdfs://cluster") -
     ).where(F.col("path").isNotNull()).distinct()
     paths = items.select(F.col("path").alias("anc")).distinct()
     nested = (
-        items.select("path", F.explode(proper_ancestors("path")).alias("anc"))
+        explode_prefixes(items.select("path"), "path", "anc", include_self=False)
         .join(paths, "anc", "left_semi")
         .select("path")
         .distinct()
@@ -346,14 +379,11 @@ def nested_target_reduction(plan: DataFrame, root_uri: str = "hdfs://cluster") -
     return items.join(nested, "path", "left_anti").select("kind", "path")
 
 
-def reclaimable_space_by_database(table_plan: DataFrame, partition_plan: DataFrame) -> DataFrame:
-    """Planned tables, partitions, files and bytes per database."""
-    items = table_plan.select(
-        "dbname", F.lit(1).alias("t"), F.lit(0).alias("p"), "file_count", "bytes"
-    ).unionByName(partition_plan.select("dbname", F.lit(0).alias("t"), F.lit(1).alias("p"), "file_count", "bytes"))
-    return items.groupBy("dbname").agg(
-        F.sum("t").cast("bigint").alias("tables"),
-        F.sum("p").cast("bigint").alias("partitions"),
+def reclaimable_space_by_database(catalog_plan: DataFrame) -> DataFrame:
+    """Planned tables, partitions, files and bytes per database, from a catalog plan."""
+    return catalog_plan.groupBy("dbname").agg(
+        F.count(F.when(F.col("kind") == "table", 1)).cast("bigint").alias("tables"),
+        F.count(F.when(F.col("kind") == "partition", 1)).cast("bigint").alias("partitions"),
         F.sum("file_count").cast("bigint").alias("files"),
         F.sum("bytes").cast("bigint").alias("bytes"),
     )
@@ -363,6 +393,7 @@ __all__ = [
     "table_cleanup_plan",
     "partition_cleanup_plan",
     "combined_cleanup_plan",
+    "catalog_cleanup_plan",
     "cleanup_plan_with_exclusions",
     "table_cleanup_plan_literal",
     "partition_cleanup_plan_literal",

@@ -137,9 +137,17 @@ class RetentionPolicy:
         )
 
     def eligible(self) -> Column:
-        """A file row the safe rules allow to clean; never NULL."""
-        cond = (F.col("replication") > 0) & self.old() & self.targeted() & ~self.protected()
-        return F.coalesce(cond, F.lit(False))
+        """A file row the safe rules allow to clean, as a filter condition.
+
+        A plain conjunction, so the scan can take its simple terms (replication,
+        text bounds, prefixes and suffixes) as pushed filters. NULL counts as
+        not eligible.
+        """
+        return (F.col("replication") > 0) & self.old() & self.targeted() & ~self.protected()
+
+    def eligible_flag(self) -> Column:
+        """:meth:`eligible` as a never-NULL boolean, for projecting as a column."""
+        return F.coalesce(self.eligible(), F.lit(False))
 
 
 def policy_from_options(

@@ -21,9 +21,41 @@ CATALOG_TABLES = (
 )
 
 
+# Tables that grow with the file system; small dimension tables are read as they are.
+GROWING_TABLES = frozenset(
+    {
+        "fsimage",
+        "fsimage_dumps",
+        "hms_tbls",
+        "hms_sds",
+        "hms_partitions",
+        "hms_partition_keys",
+        "hms_partition_key_vals",
+        "cleanup_outcomes",
+        "small_files",
+    }
+)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer input splits than the session can run at once.
+
+    A table stored as one large Parquet row group is read by one task, and
+    every per-row expression after it would run on one core. A round-robin
+    repartition to the default parallelism fixes that. A table written as
+    many files (any real inventory) already has enough splits and is
+    returned untouched, so the extra exchange never appears at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored table by name from ``tables_dir``."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in GROWING_TABLES else df
 
 
 def read_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:

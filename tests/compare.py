@@ -17,6 +17,7 @@ TABLES = (
 def duck(tables_dir: Path):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
+    con.execute("SET threads TO 1")
     for t in TABLES:
         p = Path(tables_dir) / f"{t}.parquet"
         if p.exists():
