@@ -37,3 +37,33 @@ def work_dir(spark: SparkSession) -> str:
         spark.conf.set("spark.checkpoint.dir", current)
         spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")
+
+
+_SHIPPED: set[tuple[int, str]] = set()
+
+
+def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
+    """Make a Python package importable in executor tasks (``--py-files`` at run time).
+
+    A cluster normally installs the library on every node; this covers
+    sessions where it is only on the driver. The package is zipped into the
+    shared work folder and added once per session.
+    """
+    import os
+    import uuid
+    import zipfile
+
+    pkg = os.path.abspath(package_dir or os.path.dirname(os.path.abspath(__file__)))
+    key = (id(spark.sparkContext), pkg)
+    if key in _SHIPPED:
+        return
+    name = os.path.basename(pkg)
+    target = f"{work_dir(spark)}/py-{name}-{uuid.uuid4().hex[:8]}.zip"
+    with zipfile.ZipFile(target, "w") as zf:
+        for folder, _, files in os.walk(pkg):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.join(name, os.path.relpath(full, pkg)))
+    spark.sparkContext.addPyFile(target)
+    _SHIPPED.add(key)
