@@ -21,7 +21,8 @@ from lethe.plans import retention as plans
 from lethe.policy import RetentionPolicy, policy_from_options
 from lethe.session import work_dir
 from lethe.sources import exclusions, inventory as inv
-from lethe.sources.tables import read_catalog, read_inventory, read_table
+from lethe.sources.metastore import metastore_snapshot as copy_catalog
+from lethe.sources.tables import CATALOG_TABLES, read_catalog, read_inventory, read_table
 
 AS_OF = datetime(2026, 12, 1, 0, 0, tzinfo=timezone.utc)
 DAILY_POLICY = RetentionPolicy(as_of=AS_OF, expire_days=3, avoid_suffixes=(".jar", ".xml"))
@@ -30,6 +31,7 @@ AVOIDED_DATABASES = ("tmp", "sandbox")
 TARGETED_OPTION_SET = "user_homes_month"
 RESTORE_RUN_ID = "run-20261120-0300"
 SNAPSHOT_LABEL = "2026-12-01"
+CATALOG_COPY_NAMESPACE = "lethe_catalog_copy"
 
 
 def _scratch(spark: SparkSession, name: str) -> str:
@@ -300,3 +302,8 @@ def restore_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trash_purge_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcomes.trash_purge_plan(read_table(spark, tables_dir, "cleanup_outcomes"), AS_OF, timedelta(minutes=360))
+
+
+def metastore_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = {name: read_table(spark, tables_dir, name) for name in CATALOG_TABLES}
+    return copy_catalog(spark, tables, CATALOG_COPY_NAMESPACE, _scratch(spark, "catalog-copy"))
