@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lethe.functions.partitions import partition_clause, partition_pairs, qualified_name
 from lethe.functions.paths import explode_prefixes, parent_dir, same_cluster_path, split_location
 from lethe.functions.times import is_known_text
-from lethe.operators.directories import file_rows, rollup_to_ancestors
+from lethe.operators.directories import file_identities, rollup_to_ancestors
 from lethe.sources.tables import Catalog
 
 VIEW_TYPE = "VIRTUAL_VIEW"
@@ -201,7 +201,7 @@ def orphan_directories(inventory: DataFrame, catalog: Catalog, warehouse_root: s
 
 def _rollup_stats(inventory: DataFrame) -> DataFrame:
     """file_count, bytes, last_access (any access text) and last known access, last_modified per directory."""
-    files = file_rows(inventory).select(
+    files = file_identities(inventory, F.col("replication") > 0).select(
         parent_dir("path").alias("dir"),
         "filesize",
         "accesstime",
@@ -234,7 +234,7 @@ def catalog_usage(inventory: DataFrame, catalog: Catalog) -> DataFrame:
     stats = _rollup_stats(inventory).select(
         F.col("dir").alias("path"), "file_count", "bytes", F.col("known_access").alias("last_access"), "last_modified"
     )
-    files = file_rows(inventory)
+    files = file_identities(inventory, F.col("replication") > 0)
     exact = files.groupBy("path").agg(
         F.count(F.lit(1)).alias("file_count"),
         F.sum("filesize").alias("bytes"),
@@ -268,7 +268,7 @@ def file_table_attribution(inventory: DataFrame, catalog: Catalog) -> DataFrame:
     objs = catalog_objects(catalog).where(F.col("path").isNotNull()).select(
         "kind", "dbname", "tbl_name", "part_name", F.col("path").alias("anc")
     )
-    files = file_rows(inventory).select("path", parent_dir("path").alias("dir")).distinct()
+    files = inventory.where(F.col("replication") > 0).select("path", parent_dir("path").alias("dir")).distinct()
     dirs = files.select("dir").distinct()
     cands = explode_prefixes(dirs.select("dir"), "dir", "anc").join(objs, "anc")
     nearest_len = cands.groupBy("dir").agg(F.max(F.length("anc")).alias("len"))

@@ -24,11 +24,24 @@ def file_rows(inventory: DataFrame) -> DataFrame:
     return inventory.where(F.col("replication") > 0).dropDuplicates()
 
 
+# What identifies one file for roll-ups: a row repeated in the dump with the same
+# path, replication, times and size is the same file and counts once.
+FILE_IDENTITY = ("path", "replication", "modificationtime", "accesstime", "filesize")
+
+
+def file_identities(inventory: DataFrame, condition) -> DataFrame:
+    """Distinct file identities of the rows meeting ``condition``.
+
+    Only the five identity columns are read, so the scan prunes the rest.
+    """
+    return inventory.where(condition).select(*FILE_IDENTITY).dropDuplicates()
+
+
 def _counted_as_files(inventory: DataFrame) -> DataFrame:
     """Rows that count as files for expiry: replication > 0, or damaged rows (NULL
     replication) other than the dump's header line. Damaged rows are never eligible."""
     rep = F.col("replication")
-    return inventory.where((rep > 0) | (rep.isNull() & (F.col("path") != HEADER_PATH))).dropDuplicates()
+    return file_identities(inventory, (rep > 0) | (rep.isNull() & (F.col("path") != HEADER_PATH)))
 
 
 def rollup_to_ancestors(by_dir: DataFrame, sums: list[str], maxes: list[str], include_root: bool = False) -> DataFrame:
@@ -81,7 +94,7 @@ def directory_size_rollup(inventory: DataFrame) -> DataFrame:
 
     '/' is included and holds every file.
     """
-    files = file_rows(inventory).select(
+    files = file_identities(inventory, F.col("replication") > 0).select(
         parent_dir("path").alias("dir"),
         "filesize",
         (F.col("filesize") * F.col("replication")).alias("replicated"),

@@ -15,7 +15,7 @@ from lethe.functions.partitions import partition_clause, partition_pairs, qualif
 from lethe.functions.paths import cluster_path, explode_prefixes, parent_dir
 from lethe.functions.times import is_known_text, known_time
 from lethe.operators.catalog import VIEW_TYPE, conventional_location, object_name, table_rows
-from lethe.operators.directories import expired_directories, file_rows, rollup_to_ancestors
+from lethe.operators.directories import expired_directories, file_identities, rollup_to_ancestors
 from lethe.operators.files import file_cleanup_plan, file_cleanup_plan_literal
 from lethe.policy import RetentionPolicy
 from lethe.sources.tables import Catalog
@@ -326,7 +326,7 @@ def literal_plan_hazards(inventory: DataFrame, catalog: Catalog, policy: Retenti
     protected = F.lit(False)
     for s in policy.avoid_suffixes:
         protected = protected | F.col("path").endswith(s)
-    files = file_rows(inventory).select(
+    files = file_identities(inventory, F.col("replication") > 0).select(
         parent_dir("path").alias("dir"),
         F.when(F.coalesce(acc >= cut, F.lit(False)) | F.coalesce(mod >= cut, F.lit(False)), 1).otherwise(0).alias("fresh_files"),
         F.when(protected, 1).otherwise(0).alias("protected_files"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CATALOG_TABLES = (
     "hms_dbs",
@@ -21,41 +22,43 @@ CATALOG_TABLES = (
 )
 
 
-# Tables that grow with the file system; small dimension tables are read as they are.
-GROWING_TABLES = frozenset(
-    {
-        "fsimage",
-        "fsimage_dumps",
-        "hms_tbls",
-        "hms_sds",
-        "hms_partitions",
-        "hms_partition_keys",
-        "hms_partition_key_vals",
-        "cleanup_outcomes",
-        "small_files",
-    }
-)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer input splits than the session can run at once.
-
-    A table stored as one large Parquet row group is read by one task, and
-    every per-row expression after it would run on one core. A round-robin
-    repartition to the default parallelism fixes that. A table written as
-    many files (any real inventory) already has enough splits and is
-    returned untouched, so the extra exchange never appears at scale.
+# Tables that grow with the file system, each with a well-spread column to
+# partition by when a stored copy is too coarse; small tables are read as they are.
+GROWING_TABLES = {
+    "fsimage": "path",
+    "fsimage_dumps": "line_no",
+    "hms_tbls": "tbl_id",
+    "hms_sds": "sd_id",
+    "hms_partitions": "part_id",
+    "hms_partition_keys": "tbl_id",
+    "hms_partition_key_vals": "part_id",
+    "cleanup_outcomes": "target",
+    "small_files": "path",
+}
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Spread a table stored in fewer files than the session can read at once.
+
+    A table stored as one large file is read by as many tasks as it has row
+    groups (often one), and every per-row expression after the scan would
+    run on one core. Hash-partitioning the rows on one well-spread ``key``
+    over the default parallelism fixes that, without the local sort a
+    round-robin repartition does and without forcing other columns into
+    the scan. A table written as many files (any real inventory) is returned
+    untouched, so the extra exchange never appears at scale. Listing the
+    input files is metadata only; no job runs.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
+    if len(df.inputFiles()) < target:
+        return df.repartition(target, F.col(key))
     return df
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored table by name from ``tables_dir``."""
     df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if name in GROWING_TABLES else df
+    return spread(df, GROWING_TABLES[name]) if name in GROWING_TABLES else df
 
 
 def read_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
