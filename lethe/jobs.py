@@ -82,6 +82,10 @@ def quota_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dirs.quota_usage(read_inventory(spark, tables_dir))
 
 
+def directory_expiry_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return dirs.directory_expiry_forecast(read_inventory(spark, tables_dir), DAILY_POLICY)
+
+
 def empty_directory_prune(spark: SparkSession, tables_dir: str) -> DataFrame:
     fs = read_inventory(spark, tables_dir)
     return dirs.empty_directory_prune(fs, files.file_cleanup_plan(fs, DAILY_POLICY))

@@ -9,11 +9,14 @@ exploded into its ancestors and aggregated again.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lethe.functions.paths import TRASH_SEGMENT, explode_prefixes, has_segment, parent_dir
-from lethe.functions.times import is_known_text, known_time
+
+from lethe.functions.times import format_utc, is_known_text, known_time, utc_date
 from lethe.policy import RetentionPolicy
 
 HEADER_PATH = "Path"
@@ -239,3 +242,38 @@ def empty_directory_prune(inventory: DataFrame, file_plan: DataFrame) -> DataFra
     blocked = file_blocks.unionByName(dir_blocks).distinct()
     removed = dirs.where(F.col("allowed") == 1).join(blocked, "dir", "left_anti")
     return removed.select("dir", F.size(F.filter(F.split("dir", "/"), lambda s: s != "")).cast("int").alias("depth"))
+
+
+def directory_expiry_forecast(inventory: DataFrame, policy: RetentionPolicy) -> DataFrame:
+    """When each directory would expire if nothing beneath it were read or written again.
+
+    A directory's newest use is the latest access or modification time of
+    any file beneath it; it expires on the first day after that use plus the
+    retention period. ``blocked`` marks directories that can never expire
+    under the policy because a protected, untargeted, unknown-time or damaged
+    file lies beneath them (``expires_on`` is then NULL).
+    """
+    acc, mod = known_time("accesstime"), known_time("modificationtime")
+    always_old = policy.with_options(as_of=datetime(9999, 1, 1, tzinfo=timezone.utc))
+    files = _counted_as_files(inventory).select(
+        parent_dir("path").alias("dir"),
+        "filesize",
+        F.greatest(acc, mod).alias("last_use"),
+        (~always_old.eligible_flag()).cast("int").alias("blocked"),
+    )
+    by_dir = files.groupBy("dir").agg(
+        F.count(F.lit(1)).alias("file_count"),
+        F.sum("filesize").alias("bytes"),
+        F.max("last_use").alias("last_use"),
+        F.sum("blocked").alias("blocked"),
+    )
+    rolled = rollup_to_ancestors(by_dir, ["file_count", "bytes", "blocked"], ["last_use"])
+    day = F.date_add(utc_date(F.col("last_use")), policy.expire_days + 1)
+    return rolled.select(
+        "dir",
+        F.col("file_count").cast("bigint").alias("file_count"),
+        F.col("bytes").cast("bigint").alias("bytes"),
+        format_utc("last_use").alias("last_use"),
+        F.when(F.col("blocked") == 0, day).alias("expires_on"),
+        (F.col("blocked") > 0).alias("blocked"),
+    )

@@ -75,6 +75,21 @@ ed_rows AS (
 
 EXPIRED_DIRECTORIES_SQL = f"WITH {expired_dirs_cte()} SELECT * FROM ed"
 
+DIRECTORY_EXPIRY_FORECAST_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT * FROM fsimage WHERE replication > 0 OR (replication IS NULL AND path <> 'Path')
+), f AS (
+  SELECT path, filesize, greatest({known('accesstime')}, {known('modificationtime')}) AS last_use,
+         NOT {eligible('9998-12-29 00:00')} AS blocked, unnest(range(1, len(string_split(path, '/')))) AS i
+  FROM r
+), a AS (SELECT array_to_string(string_split(path, '/')[1:i], '/') AS dir, * FROM f)
+SELECT dir, count(*) AS file_count, CAST(sum(filesize) AS BIGINT) AS bytes,
+       strftime(max(last_use), '%Y-%m-%d %H:%M') AS last_use,
+       CASE WHEN NOT bool_or(blocked) THEN CAST(max(last_use) AS DATE) + 4 END AS expires_on,
+       bool_or(blocked) AS blocked
+FROM a WHERE dir <> '' GROUP BY dir
+"""
+
 DIRECTORY_SIZE_ROLLUP_SQL = f"""
 WITH f AS (SELECT DISTINCT * FROM fsimage WHERE replication > 0),
 a AS (
