@@ -1,24 +1,29 @@
 """Compacting directories of small text files into one file per directory.
 
-Files are read in parallel, grouped by directory and concatenated in path
-order. One directory's merged text is necessarily written by one task, so
-a group is bounded by the size of one directory of small files, not by the
-data set; the grouping itself is a hash aggregate spread over all tasks.
+Files are read in parallel, hash-partitioned by directory and sorted by
+path within each partition; a task then streams the files of each of its
+directories, in order, into that directory's merged file. One merged file
+has one writer by nature, but the writer holds only the current batch of
+files in memory, so even a directory with a third of all files is never
+collected into memory. The merged file is written under a temporary name
+and renamed when complete; a rerun finds it in place and leaves it.
 """
 
 from __future__ import annotations
 
+import posixpath
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lethe.session import ship_package
 from lethe.actions.storage import Client, Tree
 from lethe.functions.paths import parent_dir
+from lethe.session import ship_package
 
 CONTENT_SCHEMA = "path string, content string"
+SUMMARY_SCHEMA = "dir string, file_count bigint, bytes bigint, target string"
 MERGED_NAME = "merged.txt"
 
 
@@ -35,6 +40,51 @@ def read_texts(files: DataFrame, tree: Tree, parallelism: int) -> DataFrame:
     return files.select("path").distinct().repartition(parallelism).mapInPandas(run, CONTENT_SCHEMA)
 
 
+def _piece(text: str) -> bytes:
+    if text == "":
+        return b""
+    return (text if text.endswith("\n") else text + "\n").encode("utf-8")
+
+
+def _merge_writer(out_tree: Tree):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        client = Client(out_tree)
+        current, stream, tmp, count, size = None, None, None, 0, 0
+        done = []
+
+        def finish():
+            target = client.real(f"{current}/{MERGED_NAME}")
+            stream.close()
+            if client.fs.get_file_info(target).type.name == "NotFound":
+                client.fs.move(tmp, target)
+            else:
+                client.fs.delete_file(tmp)
+            done.append((current, count, size, f"{current}/{MERGED_NAME}"))
+
+        for b in batches:
+            for d, text in zip(b["dir"], b["content"]):
+                if d != current:
+                    if current is not None:
+                        finish()
+                    current, count, size = d, 0, 0
+                    real_dir = client.real(d)
+                    client.fs.create_dir(real_dir, recursive=True)
+                    tmp = posixpath.join(real_dir, f".{MERGED_NAME}.tmp-{uuid.uuid4().hex}")
+                    stream = client.fs.open_output_stream(tmp)
+                data = _piece(text)
+                stream.write(data)
+                count += 1
+                size += len(data)
+            if done:
+                yield pd.DataFrame(done, columns=["dir", "file_count", "bytes", "target"])
+                done = []
+        if current is not None:
+            finish()
+            yield pd.DataFrame(done, columns=["dir", "file_count", "bytes", "target"])
+
+    return run
+
+
 def compact_files(
     spark: SparkSession,
     files: DataFrame,
@@ -48,34 +98,29 @@ def compact_files(
     Non-empty files are joined in ascending path order, each followed by a
     newline unless it already ends with one; carriage returns and
     non-ASCII text are kept byte for byte. Returns dir, file_count (empty
-    files included), bytes (UTF-8 length) and the merged content.
+    files included), bytes (UTF-8 length) and the merged content as written.
     """
     ship_package(spark)
     n = parallelism or spark.sparkContext.defaultParallelism
-    texts = read_texts(files, tree, n)
-    piece = F.when(F.col("content") == "", F.lit("")).when(
-        F.col("content").endswith("\n"), F.col("content")
-    ).otherwise(F.concat(F.col("content"), F.lit("\n")))
-    pieces = texts.select(parent_dir("path").alias("dir"), "path", piece.alias("piece"))
-    merged = pieces.groupBy("dir").agg(
-        F.count(F.lit(1)).cast("bigint").alias("file_count"),
-        F.array_join(
-            F.transform(F.sort_array(F.collect_list(F.struct("path", "piece"))), lambda x: x["piece"]), ""
-        ).alias("content"),
-    ).select("dir", "file_count", F.octet_length("content").cast("bigint").alias("bytes"), "content")
-
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    texts = read_texts(files, tree, n).withColumn("dir", parent_dir("path"))
+    ordered = texts.repartition(n, "dir").sortWithinPartitions("dir", "path")
+    summary_dir = f"{out_dir.rstrip('/')}/summary"
+    ordered.select("dir", "path", "content").mapInPandas(_merge_writer(out_tree), SUMMARY_SCHEMA).write.mode(
+        "overwrite"
+    ).parquet(summary_dir)
+    summary = spark.read.parquet(summary_dir)
+
+    def read_back(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = Client(out_tree)
         for b in batches:
-            for d, content in zip(b["dir"], b["content"]):
-                target = f"{d}/{MERGED_NAME}"
-                data = content.encode("utf-8")
-                if client.exists(target):
-                    if client.read_bytes(target) != data:
-                        raise OSError(f"{target} exists with other content")
-                else:
-                    client.write_bytes_new(target, data)
-            yield b
-
-    merged.mapInPandas(write, merged.schema).write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+            yield pd.DataFrame(
+                {
+                    "dir": b["dir"],
+                    "file_count": b["file_count"],
+                    "bytes": b["bytes"],
+                    "content": [client.read_bytes(t).decode("utf-8") for t in b["target"]],
+                }
+            )
+
+    return summary.mapInPandas(read_back, "dir string, file_count bigint, bytes bigint, content string")
+

@@ -48,3 +48,32 @@ def jdbc_table(spark: SparkSession, url: str, table: str, id_column: str, lower:
     """Read a large metastore table over JDBC in ``partitions`` ranges of ``id_column``."""
     return spark.read.jdbc(url, table, column=id_column, lowerBound=lower, upperBound=upper,
                            numPartitions=partitions, properties=properties or {})
+
+
+def jdbc_query(spark: SparkSession, url: str, query: str, properties: dict | None = None) -> DataFrame:
+    """Run a read-only catalog query in the database and return its rows as a DataFrame.
+
+    Bound values belong in Spark filters on the result (``.where(...)``),
+    which the JDBC source pushes into the statement's WHERE clause, rather
+    than in the query text.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("query", query)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    return reader.load()
+
+
+def jdbc_write(df: DataFrame, url: str, table: str, mode: str = "append", batch_size: int = 1000,
+               properties: dict | None = None) -> None:
+    """Bulk-write rows to a database table; each task commits its rows in one transaction."""
+    writer = (
+        df.write.format("jdbc")
+        .option("url", url)
+        .option("dbtable", table)
+        .option("batchsize", batch_size)
+        .option("isolationLevel", "READ_COMMITTED")
+        .mode(mode)
+    )
+    for k, v in (properties or {}).items():
+        writer = writer.option(k, v)
+    writer.save()
