@@ -119,3 +119,45 @@ def test_partition_key_consistency_matches_brute_force(spark, sf):
             want[p["part_id"]] = "values"
     got = {r["part_id"]: r["problem"] for r in jobs.partition_key_consistency(spark, sf).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+def test_empty_directory_prune_matches_iterative_pruning(spark, tables_root, dataset):
+    from lethe.operators.files import file_cleanup_plan
+
+    d = tables_root / dataset
+    if not d.exists():
+        d = tables_root.parent / dataset
+    inv = read_inventory(spark, str(d))
+    planned = {r["path"] for r in file_cleanup_plan(inv, jobs.DAILY_POLICY).select("path").collect()}
+    rows = inv.select("path", "replication", "nsquota", "dsquota").distinct().collect()
+    remaining = [r["path"] for r in rows if (r["replication"] is None or r["replication"] > 0) and r["path"] not in planned]
+    dirs = {}
+    for r in rows:
+        if r["replication"] == 0:
+            ok = (
+                r["path"] != "/"
+                and ".Trash" not in r["path"].split("/")
+                and not ((r["nsquota"] or 0) > 0 or (r["dsquota"] or 0) > 0)
+            )
+            dirs[r["path"]] = dirs.get(r["path"], True) and ok
+
+    def parent(p):
+        return p.rsplit("/", 1)[0] if "/" in p else ""
+
+    file_parents = Counter(parent(p) for p in remaining)
+    present = set(dirs)
+    child_dirs = Counter(parent(p) for p in present)
+    removed = set()
+    changed = True
+    while changed:
+        changed = False
+        for p in sorted(present):
+            if dirs[p] and file_parents[p] == 0 and child_dirs[p] == 0:
+                present.discard(p)
+                removed.add(p)
+                child_dirs[parent(p)] -= 1
+                changed = True
+    got = {r["dir"]: r["depth"] for r in jobs.empty_directory_prune(spark, str(d)).collect()}
+    assert set(got) == removed
+    assert all(got[p] == len([s for s in p.split("/") if s]) for p in got)
