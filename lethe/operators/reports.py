@@ -12,7 +12,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lethe.functions.paths import TRASH_SEGMENT
 from lethe.functions.times import (
     epoch_text,
     is_known_text,
@@ -186,8 +185,3 @@ def format_times(tbls: DataFrame) -> DataFrame:
         F.when(F.col("last_access_time") > 0, epoch_text("last_access_time")).alias("last_accessed"),
     )
 
-
-def is_trash_path(path="path"):
-    """True for paths with a ``.Trash`` segment."""
-    wrapped = F.concat(F.lit("/"), F.col(path), F.lit("/"))
-    return wrapped.contains("/" + TRASH_SEGMENT + "/")

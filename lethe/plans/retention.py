@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lethe.functions.partitions import partition_clause, partition_pairs, qualified_name, quoted_table
 from lethe.functions.paths import cluster_path, explode_prefixes, parent_dir
 from lethe.functions.times import is_known_text, known_time
-from lethe.operators.catalog import VIEW_TYPE, conventional_location, object_name, table_rows
+from lethe.operators.catalog import VIEW_TYPE, conventional_location, table_rows
 from lethe.operators.directories import expired_directories, file_identities, rollup_to_ancestors
 from lethe.operators.files import file_cleanup_plan, file_cleanup_plan_literal
 from lethe.policy import RetentionPolicy
@@ -403,5 +403,4 @@ __all__ = [
     "partition_drop_statements",
     "nested_target_reduction",
     "reclaimable_space_by_database",
-    "object_name",
 ]
