@@ -17,6 +17,7 @@ from lethe.functions.partitions import partition_clause, partition_pairs, qualif
 from lethe.functions.paths import explode_prefixes, parent_dir, same_cluster_path, split_location
 from lethe.functions.times import is_known_text
 from lethe.operators.directories import file_identities, rollup_to_ancestors
+from lethe.session import materialize
 from lethe.sources.tables import Catalog
 
 VIEW_TYPE = "VIRTUAL_VIEW"
@@ -149,7 +150,9 @@ def object_name(kind="kind", dbname="dbname", tbl_name="tbl_name", part_name="pa
 
 def shared_locations(catalog: Catalog) -> DataFrame:
     """Same-cluster paths claimed by two or more tables or partitions."""
-    objs = catalog_objects(catalog).where(F.col("path").isNotNull()).select("path", object_name().alias("name"))
+    objs = materialize(
+        catalog_objects(catalog).where(F.col("path").isNotNull()).select("path", object_name().alias("name"))
+    )
     counts = objs.groupBy("path").agg(F.count(F.lit(1)).alias("object_count")).where(F.col("object_count") >= 2)
     shared = objs.join(counts, "path", "left_semi")
     return shared.groupBy("path").agg(
@@ -165,7 +168,7 @@ def missing_locations(inventory: DataFrame, catalog: Catalog) -> DataFrame:
 
 
 def _claimed_paths(catalog: Catalog) -> DataFrame:
-    return catalog_objects(catalog).where(F.col("path").isNotNull()).select("path").distinct()
+    return materialize(catalog_objects(catalog).where(F.col("path").isNotNull()).select("path").distinct())
 
 
 def orphan_directories(inventory: DataFrame, catalog: Catalog, warehouse_root: str = "/warehouse") -> DataFrame:
@@ -223,25 +226,41 @@ def catalog_usage(inventory: DataFrame, catalog: Catalog) -> DataFrame:
 
     A table's paths are its location and its partitions' locations; nested
     paths of one table are reduced to the outermost so no file counts twice.
+    Files are first aggregated per parent directory; only ancestors that are
+    some table's path are kept before the second aggregation, so the
+    roll-up never materialises statistics for unrelated directories.
     """
-    objs = catalog_objects(catalog).where(F.col("path").isNotNull()).select("tbl_id", "path").distinct()
+    objs = materialize(catalog_objects(catalog).where(F.col("path").isNotNull()).select("tbl_id", "path").distinct())
     nested = (
         explode_prefixes(objs.select("tbl_id", "path"), "path", "anc", include_self=False)
         .join(objs.select("tbl_id", F.col("path").alias("anc")), ["tbl_id", "anc"], "left_semi")
         .select("tbl_id", "path")
     )
-    outer = objs.join(nested, ["tbl_id", "path"], "left_anti")
-    stats = _rollup_stats(inventory).select(
-        F.col("dir").alias("path"), "file_count", "bytes", F.col("known_access").alias("last_access"), "last_modified"
+    outer = materialize(objs.join(nested, ["tbl_id", "path"], "left_anti"))
+    outer_paths = outer.select("path").distinct()
+    files = file_identities(inventory, F.col("replication") > 0).withColumn(
+        "known_access", F.when(is_known_text("accesstime"), F.col("accesstime"))
     )
-    files = file_identities(inventory, F.col("replication") > 0)
-    exact = files.groupBy("path").agg(
+    stat_cols = [
         F.count(F.lit(1)).alias("file_count"),
         F.sum("filesize").alias("bytes"),
-        F.max(F.when(is_known_text("accesstime"), F.col("accesstime"))).alias("last_access"),
+        F.max("known_access").alias("last_access"),
         F.max("modificationtime").alias("last_modified"),
+    ]
+    by_dir = files.groupBy(parent_dir("path").alias("dir")).agg(*stat_cols)
+    beneath = (
+        explode_prefixes(by_dir, "dir", "path")
+        .join(outer_paths, "path", "left_semi")
+        .groupBy("path")
+        .agg(
+            F.sum("file_count").alias("file_count"),
+            F.sum("bytes").alias("bytes"),
+            F.max("last_access").alias("last_access"),
+            F.max("last_modified").alias("last_modified"),
+        )
     )
-    per_path = stats.unionByName(exact)
+    exact = files.join(outer_paths, "path", "left_semi").groupBy("path").agg(*stat_cols)
+    per_path = beneath.unionByName(exact)
     usage = outer.join(per_path, "path").groupBy("tbl_id").agg(
         F.sum("file_count").alias("file_count"),
         F.sum("bytes").alias("bytes"),
@@ -265,15 +284,17 @@ def file_table_attribution(inventory: DataFrame, catalog: Catalog) -> DataFrame:
     Attribution is computed once per distinct parent directory (far fewer
     than files) and then joined back to the files.
     """
-    objs = catalog_objects(catalog).where(F.col("path").isNotNull()).select(
-        "kind", "dbname", "tbl_name", "part_name", F.col("path").alias("anc")
+    objs = materialize(
+        catalog_objects(catalog)
+        .where(F.col("path").isNotNull())
+        .select("kind", "dbname", "tbl_name", "part_name", F.col("path").alias("anc"))
     )
-    files = inventory.where(F.col("replication") > 0).select("path", parent_dir("path").alias("dir")).distinct()
+    files = inventory.where(F.col("replication") > 0).select("path").distinct().withColumn("dir", parent_dir("path"))
     dirs = files.select("dir").distinct()
     cands = explode_prefixes(dirs.select("dir"), "dir", "anc").join(objs, "anc")
     nearest_len = cands.groupBy("dir").agg(F.max(F.length("anc")).alias("len"))
-    nearest = cands.join(nearest_len, "dir").where(F.length("anc") == F.col("len")).drop("len", "anc")
-    return files.join(nearest, "dir").select("path", "kind", "dbname", "tbl_name", "part_name").distinct()
+    nearest = cands.join(nearest_len, "dir").where(F.length("anc") == F.col("len")).drop("len", "anc").distinct()
+    return files.join(nearest, "dir").select("path", "kind", "dbname", "tbl_name", "part_name")
 
 
 def partition_key_consistency(partitions: DataFrame, partition_keys: DataFrame, key_vals: DataFrame) -> DataFrame:

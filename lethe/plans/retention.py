@@ -18,6 +18,7 @@ from lethe.operators.catalog import VIEW_TYPE, conventional_location, table_rows
 from lethe.operators.directories import expired_directories, file_identities, rollup_to_ancestors
 from lethe.operators.files import file_cleanup_plan, file_cleanup_plan_literal
 from lethe.policy import RetentionPolicy
+from lethe.session import materialize
 from lethe.sources.tables import Catalog
 
 TABLE_PLAN_COLUMNS = ("dbname", "tbl_name", "location", "file_count", "bytes", "last_access")
@@ -68,7 +69,7 @@ def _excluded(policy: RetentionPolicy, exclusions: DataFrame | None, df: DataFra
     return out
 
 
-def _table_candidates(catalog: Catalog, root_uri: str) -> DataFrame:
+def _table_candidates(catalog: Catalog, root_uri: str, objs: DataFrame | None = None) -> DataFrame:
     """Unpartitioned tables (not views) whose location no other object overlaps.
 
     Overlap is decided on the catalog alone: another object at the same
@@ -76,7 +77,7 @@ def _table_candidates(catalog: Catalog, root_uri: str) -> DataFrame:
     exploded ancestor paths, so its cost grows with the catalog, not with
     the inventory.
     """
-    objs = _objects(catalog, root_uri)
+    objs = objs if objs is not None else materialize(_objects(catalog, root_uri))
     keyed = catalog.partition_keys.select("tbl_id").distinct()
     tables = (
         table_rows(catalog)
@@ -111,10 +112,10 @@ def _table_candidates(catalog: Catalog, root_uri: str) -> DataFrame:
     )
 
 
-def _partition_candidates(catalog: Catalog, root_uri: str) -> DataFrame:
+def _partition_candidates(catalog: Catalog, root_uri: str, objs: DataFrame | None = None) -> DataFrame:
     """Partitions whose location no other object shares and that lie beneath no
     table location other than their own table's."""
-    objs = _objects(catalog, root_uri)
+    objs = objs if objs is not None else materialize(_objects(catalog, root_uri))
     parts = _partition_locations(catalog).withColumn("path", cluster_path("part_location", root_uri)).where(
         F.col("path").isNotNull()
     )
@@ -155,7 +156,10 @@ def catalog_cleanup_plan(
     and joined once, whichever kinds the caller keeps afterwards.
     """
     expired = expired if expired is not None else expired_directories(inventory, policy)
-    cands = _table_candidates(catalog, policy.root_uri).unionByName(_partition_candidates(catalog, policy.root_uri))
+    objs = materialize(_objects(catalog, policy.root_uri))
+    cands = _table_candidates(catalog, policy.root_uri, objs).unionByName(
+        _partition_candidates(catalog, policy.root_uri, objs)
+    )
     planned = cands.join(expired.select(F.col("dir").alias("path"), "file_count", "bytes", "last_access"), "path")
     return _excluded(policy, exclusions, planned).select(
         "kind", "dbname", "tbl_name", "part_name", "location", "file_count", "bytes", "last_access"

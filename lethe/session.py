@@ -29,13 +29,15 @@ def work_dir(spark: SparkSession) -> str:
     none (a local run), a fresh folder is made and set as the checkpoint
     folder for the rest of the session.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
-        current = spark.sparkContext.getCheckpointDir()
+        current = sc.getCheckpointDir()
     if not current:
         current = tempfile.mkdtemp(prefix="lethe-work-")
         spark.conf.set("spark.checkpoint.dir", current)
-        spark.sparkContext.setCheckpointDir(current)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(current)
     return current.rstrip("/")
 
 
@@ -67,3 +69,15 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
                     zf.write(full, os.path.join(name, os.path.relpath(full, pkg)))
     spark.sparkContext.addPyFile(target)
     _SHIPPED.add(key)
+
+
+def materialize(df):
+    """Compute a small, reused intermediate once and cut its lineage.
+
+    The rows are written to the session's checkpoint folder (the shared
+    ``spark.checkpoint.dir`` on a cluster), so every later use reads them
+    instead of re-running the joins that built them, and a lost executor
+    does not send the job back through that lineage.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
