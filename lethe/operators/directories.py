@@ -70,17 +70,20 @@ def expired_directories(inventory: DataFrame, policy: RetentionPolicy) -> DataFr
     hdfs_abs_path (the root URI + dir), file_count, bytes and last_access,
     the greatest access time text beneath.
     """
+    # Every file beneath an expired directory has a known access time, so the
+    # newest read is aggregated as a timestamp (a hash aggregate, unlike a
+    # maximum over text) and rendered back to the dump's text form at the end.
     files = _counted_as_files(inventory).select(
         parent_dir("path").alias("dir"),
         F.col("filesize"),
-        F.col("accesstime"),
+        known_time("accesstime").alias("last_access"),
         policy.eligible_flag().alias("eligible"),
     )
     by_dir = files.groupBy("dir").agg(
         F.count(F.lit(1)).alias("file_count"),
         F.sum("filesize").alias("bytes"),
         F.sum(F.when(F.col("eligible"), 0).otherwise(1)).alias("blocked"),
-        F.max("accesstime").alias("last_access"),
+        F.max("last_access").alias("last_access"),
     )
     rolled = rollup_to_ancestors(by_dir, ["file_count", "bytes", "blocked"], ["last_access"])
     return rolled.where((F.col("blocked") == 0) & (F.col("file_count") > 0)).select(
@@ -88,7 +91,7 @@ def expired_directories(inventory: DataFrame, policy: RetentionPolicy) -> DataFr
         F.concat(F.lit(policy.root_uri.rstrip("/")), F.col("dir")).alias("hdfs_abs_path"),
         F.col("file_count").cast("bigint").alias("file_count"),
         F.col("bytes").cast("bigint").alias("bytes"),
-        "last_access",
+        format_utc("last_access").alias("last_access"),
     )
 
 

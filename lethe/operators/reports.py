@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lethe.functions.times import (
     epoch_text,
-    is_known_text,
+    format_utc,
     known_time,
     parse_dump_time,
     utc,
@@ -24,18 +24,20 @@ from lethe.functions.times import (
 from lethe.operators.directories import file_rows
 
 
-def _known_access_text():
-    return F.when(is_known_text("accesstime"), F.col("accesstime"))
+def _newest_known_access():
+    """Greatest known access time as a timestamp (hash-aggregable), rendered later."""
+    return F.max(known_time("accesstime"))
 
 
 def storage_by_owner(inventory: DataFrame) -> DataFrame:
     """Files, bytes and replicated bytes per owner, with the newest known read."""
-    return file_rows(inventory).groupBy("username").agg(
+    agg = file_rows(inventory).groupBy("username").agg(
         F.count(F.lit(1)).cast("bigint").alias("file_count"),
         F.sum("filesize").cast("bigint").alias("bytes"),
         F.sum(F.col("filesize") * F.col("replication")).cast("bigint").alias("replicated_bytes"),
-        F.max(_known_access_text()).alias("newest_access"),
+        _newest_known_access().alias("newest_access"),
     )
+    return agg.withColumn("newest_access", format_utc("newest_access"))
 
 
 def inactive_owners(inventory: DataFrame, as_of: datetime, days: int = 90) -> DataFrame:
@@ -45,10 +47,10 @@ def inactive_owners(inventory: DataFrame, as_of: datetime, days: int = 90) -> Da
     per_owner = file_rows(inventory).groupBy("username").agg(
         F.count(F.lit(1)).cast("bigint").alias("file_count"),
         F.sum("filesize").cast("bigint").alias("bytes"),
-        F.max(_known_access_text()).alias("last_access"),
+        _newest_known_access().alias("last_access"),
         F.max(F.when(acc >= line, 1).otherwise(0)).alias("active"),
     )
-    return per_owner.where(F.col("active") == 0).drop("active")
+    return per_owner.where(F.col("active") == 0).drop("active").withColumn("last_access", format_utc("last_access"))
 
 
 AGE_BUCKETS = (
