@@ -83,3 +83,20 @@ def utc_hour(ts: Column | str) -> Column:
 def epoch_text(seconds: Column | str) -> Column:
     """Epoch seconds as ``yyyy-MM-dd HH:mm`` in UTC, seconds dropped."""
     return format_utc(F.timestamp_seconds(_col(seconds).cast("bigint")))
+
+
+def day_range(begin: Column | str, end: Column | str) -> Column:
+    """Every date from ``begin`` to ``end`` inclusive; empty when the range is reversed.
+
+    ``sequence`` on its own would count down for a reversed range.
+    """
+    b, e = _col(begin), _col(end)
+    return F.when(b <= e, F.sequence(b, e)).otherwise(F.array().cast("array<date>"))
+
+
+def days_before(day: Column | str, n: int) -> Column:
+    """The ``n`` dates before ``day`` (oldest first); empty when ``n`` <= 0."""
+    d = _col(day)
+    if n <= 0:
+        return F.array().cast("array<date>")
+    return F.sequence(F.date_sub(d, n), F.date_sub(d, 1))

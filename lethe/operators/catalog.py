@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lethe.functions.partitions import partition_clause, partition_pairs, qualified_name
 from lethe.functions.paths import explode_prefixes, parent_dir, same_cluster_path, split_location
-from lethe.functions.times import is_known_text
+from lethe.functions.times import day_range, is_known_text
 from lethe.operators.directories import file_identities, rollup_to_ancestors
 from lethe.session import materialize
 from lethe.sources.tables import Catalog
@@ -335,7 +335,7 @@ def partition_day_gaps(catalog: Catalog) -> DataFrame:
         .distinct()
     )
     spans = dated.groupBy("tbl_id").agg(F.min("day").alias("lo"), F.max("day").alias("hi"), F.count(F.lit(1)).alias("n"))
-    days = spans.where(F.col("n") >= 2).select("tbl_id", F.explode(F.sequence("lo", "hi")).alias("day"))
+    days = spans.where(F.col("n") >= 2).select("tbl_id", F.explode(day_range("lo", "hi")).alias("day"))
     missing = days.join(dated, ["tbl_id", "day"], "left_anti")
     names = catalog.tbls.select("tbl_id", "db_id", "tbl_name").join(
         catalog.dbs.select("db_id", F.col("name").alias("dbname")), "db_id"

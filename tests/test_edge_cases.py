@@ -136,3 +136,18 @@ def test_dump_line_parsing_keeps_commas_and_flags_bad_lines(spark):
     assert got[1]["path"] == "/w/comma/a,b" and got[1]["filesize"] == 130
     assert got[4]["dsquota"] == 10737418240
     assert got[2]["path"] is None
+
+
+def test_day_ranges_are_inclusive_and_empty_when_reversed(spark):
+    from datetime import date
+
+    from lethe.functions.times import day_range, days_before
+
+    df = spark.createDataFrame(
+        [(date(2024, 1, 30), date(2024, 2, 2)), (date(2024, 1, 2), date(2024, 1, 1))], "b date, e date"
+    )
+    got = [r["days"] for r in df.select(day_range("b", "e").alias("days")).collect()]
+    assert got[0] == [date(2024, 1, 30), date(2024, 1, 31), date(2024, 2, 1), date(2024, 2, 2)]
+    assert got[1] == []
+    before = df.select(days_before("b", 2).alias("d"), days_before("b", 0).alias("z")).first()
+    assert before["d"] == [date(2024, 1, 28), date(2024, 1, 29)] and before["z"] == []
