@@ -418,3 +418,24 @@ WHERE last_trash_time <= TIMESTAMPTZ '2026-11-30 18:00:00+00'
   AND NOT EXISTS (SELECT 1 FROM cleanup_outcomes o WHERE o.run_id = t.run_id AND o.action = 'purge'
                   AND o.status = 'succeeded' AND o.target = '/user/hdfs/.Trash/' || t.run_id)
 """
+
+EMPTY_DIRECTORY_PRUNE_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM fsimage),
+planned AS (SELECT DISTINCT path FROM fsimage WHERE {eligible()}),
+remaining AS (
+  SELECT DISTINCT path FROM r WHERE (replication > 0 OR replication IS NULL) AND path NOT IN (SELECT path FROM planned)
+), d AS (
+  SELECT path AS dir, bool_and(path <> '/' AND position('/.Trash/' IN '/' || path || '/') = 0
+                                AND NOT (coalesce(nsquota, 0) > 0 OR coalesce(dsquota, 0) > 0)) AS allowed
+  FROM r WHERE replication = 0 GROUP BY path
+), kept AS (SELECT dir FROM d WHERE NOT allowed),
+blockers AS (
+  SELECT DISTINCT array_to_string(string_split(path, '/')[1:i], '/') AS dir
+  FROM (SELECT path, unnest(range(1, len(string_split(path, '/')))) AS i FROM remaining)
+  UNION
+  SELECT DISTINCT array_to_string(string_split(dir, '/')[1:i], '/')
+  FROM (SELECT dir, unnest(range(1, len(string_split(dir, '/')))) AS i FROM kept)
+)
+SELECT dir, CAST(len(list_filter(string_split(dir, '/'), lambda s: s <> '')) AS INTEGER) AS depth
+FROM d WHERE allowed AND dir NOT IN (SELECT dir FROM blockers WHERE dir IS NOT NULL)
+"""

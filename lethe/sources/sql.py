@@ -6,7 +6,7 @@ suite compares each job with its statement.
 
 from __future__ import annotations
 
-from lethe.operators.sql import TIME_REGEX
+from lethe.operators.sql import TIME_REGEX, known
 
 EXCLUSION_LIST_SCAN_SQL = """
 SELECT DISTINCT lower(trim(line, ' ' || chr(9) || chr(13) || chr(10))) AS qualified_name
@@ -119,3 +119,10 @@ j AS (
 )
 SELECT * FROM j WHERE change IS NOT NULL
 """
+
+INVENTORY_PUBLISH_SQL = f"""
+SELECT '2026-12-01' AS snapshot, path, replication,
+       {known('modificationtime')} AS modificationtime, {known('accesstime')} AS accesstime,
+       preferredblocksize, blockscount, filesize, nsquota, dsquota, permission, username, groupname
+FROM fsimage WHERE path <> 'Path' AND replication IS NOT NULL
+"""
