@@ -439,3 +439,31 @@ blockers AS (
 SELECT dir, CAST(len(list_filter(string_split(dir, '/'), lambda s: s <> '')) AS INTEGER) AS depth
 FROM d WHERE allowed AND dir NOT IN (SELECT dir FROM blockers WHERE dir IS NOT NULL)
 """
+
+
+def partition_pairs_cte(source: str, key_cols: str) -> str:
+    """CTE list ending in ``pairs(<key_cols>, part_name, pos, key, value)`` decoded from ``source``."""
+    return f"""
+seg AS (
+  SELECT {key_cols}, part_name, i AS pos, string_split(part_name, '/')[i] AS s
+  FROM (SELECT {key_cols}, part_name, unnest(range(1, len(string_split(part_name, '/')) + 1)) AS i FROM {source})
+), pairs AS (
+  SELECT {key_cols}, part_name, pos,
+         url_decode(CASE WHEN position('=' IN s) > 0 THEN substr(s, 1, position('=' IN s) - 1) ELSE s END) AS key,
+         CASE WHEN position('=' IN s) > 0 THEN url_decode(substr(s, position('=' IN s) + 1)) END AS value
+  FROM seg
+)"""
+
+
+# One pair rendered as `key`='value', with a backslash before each backslash and single quote.
+PAIR_SQL = (
+    "'`' || replace(key, '`', '``') || '`=' || chr(39) || "
+    "replace(replace(coalesce(value, ''), chr(92), chr(92) || chr(92)), chr(39), chr(92) || chr(39)) || chr(39)"
+)
+CLAUSE_SQL = f"string_agg({PAIR_SQL}, ', ' ORDER BY pos)"
+
+PARTITION_SPEC_SQL = f"""
+WITH {partition_pairs_cte('hms_partitions', 'part_id')}
+SELECT part_id, list({{'key': key, 'value': value}} ORDER BY pos) AS spec, {CLAUSE_SQL} AS clause
+FROM pairs GROUP BY part_id
+"""
