@@ -467,3 +467,25 @@ WITH {partition_pairs_cte('hms_partitions', 'part_id')}
 SELECT part_id, list({{'key': key, 'value': value}} ORDER BY pos) AS spec, {CLAUSE_SQL} AS clause
 FROM pairs GROUP BY part_id
 """
+
+PARTITION_KEY_CONSISTENCY_SQL = f"""
+WITH {partition_pairs_cte('hms_partitions', 'part_id, tbl_id')},
+names AS (SELECT part_id, tbl_id, list(lower(key) ORDER BY pos) AS keys FROM pairs GROUP BY part_id, tbl_id),
+tk AS (
+  SELECT tbl_id, list(lower(pkey_name) ORDER BY integer_idx) AS keys
+  FROM (SELECT DISTINCT tbl_id, pkey_name, integer_idx FROM hms_partition_keys) GROUP BY tbl_id
+),
+vals AS (SELECT DISTINCT part_id, integer_idx, part_key_val FROM hms_partition_key_vals),
+bad_values AS (
+  SELECT DISTINCT p.part_id FROM pairs p
+  LEFT JOIN vals v ON v.part_id = p.part_id AND v.integer_idx = p.pos - 1
+  WHERE p.value IS NULL OR v.part_key_val IS NULL OR v.part_key_val <> p.value
+),
+judged AS (
+  SELECT n.part_id, n.tbl_id,
+         CASE WHEN tk.keys IS NULL OR n.keys <> tk.keys THEN 'keys'
+              WHEN n.part_id IN (SELECT part_id FROM bad_values) THEN 'values' END AS problem
+  FROM names n LEFT JOIN tk ON tk.tbl_id = n.tbl_id
+)
+SELECT * FROM judged WHERE problem IS NOT NULL
+"""
