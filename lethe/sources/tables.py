@@ -37,20 +37,36 @@ GROWING_TABLES = {
 }
 
 
+# Largest table the reader will spread; above this, rely on Parquet row-group splits.
+SPREAD_MAX_BYTES = 1 << 30
+
+
+def _total_bytes(df: DataFrame, files: list[str]) -> int:
+    """Sum of the sizes of a few input files, asked of the Hadoop file system."""
+    spark = df.sparkSession
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Spread a table stored in fewer files than the session can read at once.
-
-    A table stored as one large file is read by as many tasks as it has row
-    groups (often one), and every per-row expression after the scan would
-    run on one core. Hash-partitioning the rows on one well-spread ``key``
-    over the default parallelism fixes that, without the local sort a
-    round-robin repartition does and without forcing other columns into
-    the scan. A table written as many files (any real inventory) is returned
-    untouched, so the extra exchange never appears at scale. Listing the
-    input files is metadata only; no job runs.
+    """Spread a small table stored in fewer files than the session can read at once.
+
+    A table stored as one file is read by as many tasks as it has row groups
+    (often one), and every per-row expression after the scan would run on
+    one core. Hash-partitioning the rows on one well-spread ``key`` over the
+    default parallelism fixes that, without the local sort a round-robin
+    repartition does and without forcing other columns into the scan. Only
+    tables under ``SPREAD_MAX_BYTES`` are spread, so the extra exchange is
+    always cheap; a large table (any real inventory) is read as it is and
+    split by its files and row groups.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < target:
+    files = df.inputFiles()
+    if len(files) < target and _total_bytes(df, files) <= SPREAD_MAX_BYTES:
         return df.repartition(target, F.col(key))
     return df
 

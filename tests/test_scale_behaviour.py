@@ -51,3 +51,13 @@ def test_well_split_tables_are_not_repartitioned(spark, scratch):
     made_up_inventory(spark, 2000).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, "fsimage.parquet"))
     one = read_table(spark, folder, "fsimage")
     assert "hashpartitioning(path" in one._jdf.queryExecution().executedPlan().toString()
+
+
+def test_large_tables_are_not_spread(spark, scratch, monkeypatch):
+    from lethe.sources import tables
+
+    folder = os.path.join(scratch, "big")
+    made_up_inventory(spark, 2000).coalesce(1).write.parquet(os.path.join(folder, "fsimage.parquet"))
+    monkeypatch.setattr(tables, "SPREAD_MAX_BYTES", 10)
+    df = read_table(spark, folder, "fsimage")
+    assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
