@@ -27,7 +27,8 @@ def metastore_snapshot(
     (e.g. the cluster's shared work folder); otherwise in the warehouse.
     Returns (table_name, row_count), counted from the copies.
     """
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(namespace)}")
+    where = f" LOCATION '{location.rstrip('/')}'" if location else ""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(namespace)}{where}")
     counts = []
     for name, df in tables.items():
         target = f"{quote(namespace)}.{quote(name.lower())}"
