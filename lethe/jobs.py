@@ -251,6 +251,10 @@ def reclaimable_space_by_database(spark: SparkSession, tables_dir: str) -> DataF
     )
 
 
+def owner_cleanup_notice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return plans.owner_cleanup_notice(read_inventory(spark, tables_dir), read_catalog(spark, tables_dir), DAILY_POLICY)
+
+
 def option_set_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return opts.option_set_validation(read_table(spark, tables_dir, "clean_options"))
 

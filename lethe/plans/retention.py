@@ -407,4 +407,38 @@ __all__ = [
     "partition_drop_statements",
     "nested_target_reduction",
     "reclaimable_space_by_database",
+    "owner_cleanup_notice",
 ]
+
+
+def owner_cleanup_notice(inventory: DataFrame, catalog: Catalog, policy: RetentionPolicy) -> DataFrame:
+    """What the next run would take from each owner, for notices sent before acting.
+
+    Files count under their owner (``username``); planned tables and
+    partitions count under the owner of the table (``hms_tbls.owner``).
+    One row per owner with anything planned: owner, files, file_bytes,
+    tables, partitions, object_bytes (bytes beneath the planned tables and
+    partitions). Every count is a grouped aggregate; nothing is collected.
+    """
+    files = file_cleanup_plan(inventory, policy).select(
+        F.col("username").alias("owner"),
+        F.lit(1).alias("files"),
+        F.col("filesize").alias("file_bytes"),
+        F.lit(0).alias("tables"),
+        F.lit(0).alias("partitions"),
+        F.lit(0).cast("bigint").alias("object_bytes"),
+    )
+    owners = catalog.tbls.select("tbl_id", "db_id", "tbl_name", "owner").join(
+        catalog.dbs.select("db_id", F.col("name").alias("dbname")), "db_id"
+    )
+    objects = catalog_cleanup_plan(inventory, catalog, policy).join(owners, ["dbname", "tbl_name"]).select(
+        "owner",
+        F.lit(0).alias("files"),
+        F.lit(0).cast("bigint").alias("file_bytes"),
+        F.when(F.col("kind") == "table", 1).otherwise(0).alias("tables"),
+        F.when(F.col("kind") == "partition", 1).otherwise(0).alias("partitions"),
+        F.col("bytes").alias("object_bytes"),
+    )
+    return files.unionByName(objects).groupBy("owner").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("files", "file_bytes", "tables", "partitions", "object_bytes")]
+    )

@@ -193,3 +193,20 @@ SELECT p.dbname, p.tbl_name, p.part_name,
        || '` DROP IF EXISTS PARTITION (' || c.clause || ')' AS statement
 FROM pplan p JOIN clauses c ON c.dbname = p.dbname AND c.tbl_name = p.tbl_name AND c.part_name = p.part_name
 """
+
+OWNER_CLEANUP_NOTICE_SQL = f"""
+WITH {PLAN_CTE}, own AS (
+  SELECT d.name AS dbname, t.tbl_name, t.owner FROM hms_tbls t JOIN hms_dbs d ON d.db_id = t.db_id
+), items AS (
+  SELECT username AS owner, 1 AS files, filesize AS file_bytes, 0 AS tables, 0 AS partitions, 0 AS object_bytes
+  FROM fplan
+  UNION ALL
+  SELECT o.owner, 0, 0, 1, 0, p.bytes FROM tplan p JOIN own o USING (dbname, tbl_name)
+  UNION ALL
+  SELECT o.owner, 0, 0, 0, 1, p.bytes FROM pplan p JOIN own o USING (dbname, tbl_name)
+)
+SELECT owner, CAST(sum(files) AS BIGINT) AS files, CAST(sum(file_bytes) AS BIGINT) AS file_bytes,
+       CAST(sum(tables) AS BIGINT) AS tables, CAST(sum(partitions) AS BIGINT) AS partitions,
+       CAST(sum(object_bytes) AS BIGINT) AS object_bytes
+FROM items GROUP BY owner
+"""
