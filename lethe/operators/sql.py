@@ -456,15 +456,15 @@ seg AS (
 
 
 # One pair rendered as `key`='value', with a backslash before each backslash and single quote.
-PAIR_SQL = (
+PAIR_EXPR = (
     "'`' || replace(key, '`', '``') || '`=' || chr(39) || "
     "replace(replace(coalesce(value, ''), chr(92), chr(92) || chr(92)), chr(39), chr(92) || chr(39)) || chr(39)"
 )
-CLAUSE_SQL = f"string_agg({PAIR_SQL}, ', ' ORDER BY pos)"
+CLAUSE_EXPR = f"string_agg({PAIR_EXPR}, ', ' ORDER BY pos)"
 
 PARTITION_SPEC_SQL = f"""
 WITH {partition_pairs_cte('hms_partitions', 'part_id')}
-SELECT part_id, list({{'key': key, 'value': value}} ORDER BY pos) AS spec, {CLAUSE_SQL} AS clause
+SELECT part_id, list({{'key': key, 'value': value}} ORDER BY pos) AS spec, {CLAUSE_EXPR} AS clause
 FROM pairs GROUP BY part_id
 """
 

@@ -12,10 +12,16 @@ from lethe.sources import sql as src_sql
 
 
 def oracle_queries() -> dict[str, str]:
-    """Map of job name to its DuckDB statement over the stored tables."""
+    """Map of job name to its DuckDB statement over the stored tables.
+
+    A constant ``<JOB>_SQL`` states the result of the job ``lethe.jobs.<job>``.
+    """
+    from lethe import jobs
+
     out = {}
     for module in (op_sql, plan_sql, src_sql):
         for name, value in vars(module).items():
-            if name.endswith("_SQL") and isinstance(value, str):
-                out[name[: -len("_SQL")].lower()] = value
+            job = name[: -len("_SQL")].lower()
+            if name.endswith("_SQL") and isinstance(value, str) and callable(getattr(jobs, job, None)):
+                out[job] = value
     return out

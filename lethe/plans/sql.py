@@ -6,7 +6,7 @@ suite compares each job with its statement.
 
 from __future__ import annotations
 
-from lethe.operators.sql import CLAUSE_SQL, TABLES_CTE, eligible, expired_dirs_cte, known, partition_pairs_cte
+from lethe.operators.sql import CLAUSE_EXPR, TABLES_CTE, eligible, expired_dirs_cte, known, partition_pairs_cte
 
 ROOT = "hdfs://cluster"
 
@@ -187,7 +187,7 @@ SELECT option_set, len(problems) = 0 AS valid, problems FROM codes
 
 PARTITION_DROP_STATEMENTS_SQL = f"""
 WITH {PLAN_CTE}, {partition_pairs_cte('(SELECT DISTINCT dbname, tbl_name, part_name FROM pplan)', 'dbname, tbl_name')},
-clauses AS (SELECT dbname, tbl_name, part_name, {CLAUSE_SQL} AS clause FROM pairs GROUP BY dbname, tbl_name, part_name)
+clauses AS (SELECT dbname, tbl_name, part_name, {CLAUSE_EXPR} AS clause FROM pairs GROUP BY dbname, tbl_name, part_name)
 SELECT p.dbname, p.tbl_name, p.part_name,
        'ALTER TABLE `' || replace(p.dbname, '`', '``') || '`.`' || replace(p.tbl_name, '`', '``')
        || '` DROP IF EXISTS PARTITION (' || c.clause || ')' AS statement
