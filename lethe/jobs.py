@@ -44,14 +44,17 @@ def _scratch(spark: SparkSession, name: str) -> str:
 
 
 def file_cleanup_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files nobody has read or written for three days that no protection covers."""
     return files.file_cleanup_plan(read_inventory(spark, tables_dir), DAILY_POLICY)
 
 
 def file_cleanup_plan_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The original tool's file selection, for read-only comparison."""
     return files.file_cleanup_plan_literal(read_inventory(spark, tables_dir), DAILY_POLICY)
 
 
 def targeted_file_cleanup_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The file plan of the stored option set for user home folders (30 days, targets and protections)."""
     options = read_table(spark, tables_dir, "clean_options").where(F.col("option_set") == TARGETED_OPTION_SET)
     row = options.first()
     policy = policy_from_options(row.asDict(), AS_OF)
@@ -59,34 +62,42 @@ def targeted_file_cleanup_plan(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def expired_directories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directories whose every file, at any depth, is eligible, with counts, bytes and newest read."""
     return dirs.expired_directories(read_inventory(spark, tables_dir), DAILY_POLICY)
 
 
 def directory_size_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files, bytes and newest read and write beneath every directory."""
     return dirs.directory_size_rollup(read_inventory(spark, tables_dir))
 
 
 def latest_file_per_dir(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The most recently read file directly inside each directory."""
     return dirs.latest_file_per_dir(read_inventory(spark, tables_dir))
 
 
 def top_directories_by_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty directories holding the most files directly inside them."""
     return dirs.top_directories_by_files(read_inventory(spark, tables_dir), 20)
 
 
 def small_files_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directories crowded with small files (at least 100 under 1 MiB)."""
     return dirs.small_files_report(read_inventory(spark, tables_dir))
 
 
 def quota_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directories with a quota against their name count and space use."""
     return dirs.quota_usage(read_inventory(spark, tables_dir))
 
 
 def directory_expiry_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each directory would expire if nothing beneath it were touched again."""
     return dirs.directory_expiry_forecast(read_inventory(spark, tables_dir), DAILY_POLICY)
 
 
 def empty_directory_prune(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Directories left with nothing beneath them once the planned files are gone."""
     fs = read_inventory(spark, tables_dir)
     return dirs.empty_directory_prune(fs, files.file_cleanup_plan(fs, DAILY_POLICY))
 
@@ -95,48 +106,59 @@ def empty_directory_prune(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def storage_by_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Storage per owner, before and after replication."""
     return reports.storage_by_owner(read_inventory(spark, tables_dir))
 
 
 def inactive_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Owners none of whose files has been read for 90 days, with the space they hold."""
     return reports.inactive_owners(read_inventory(spark, tables_dir), AS_OF, 90)
 
 
 def access_age_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and bytes by how long ago they were last read."""
     return reports.access_age_histogram(read_inventory(spark, tables_dir), AS_OF)
 
 
 def trash_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each user's trash holds per trash checkpoint."""
     return reports.trash_usage(read_inventory(spark, tables_dir))
 
 
 def file_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile file size per top-level directory."""
     return reports.file_size_quantiles(read_inventory(spark, tables_dir))
 
 
 def distinct_owners_by_tree(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files and distinct owners per second-level directory."""
     return reports.distinct_owners_by_tree(read_inventory(spark, tables_dir))
 
 
 def time_range_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files last read strictly inside 2026-11-01 .. 2026-11-08."""
     begin = datetime(2026, 11, 1, tzinfo=timezone.utc)
     end = datetime(2026, 11, 8, tzinfo=timezone.utc)
     return reports.time_range_filter(read_inventory(spark, tables_dir), begin, end)
 
 
 def hour_window_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files last read between 22:00 and 06:00."""
     return reports.hour_window_filter(read_inventory(spark, tables_dir), 22, 6)
 
 
 def expiry_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The day each file becomes eligible under a three-day retention, and days left."""
     return reports.expiry_dates(read_inventory(spark, tables_dir), 3, date(2026, 12, 1))
 
 
 def parse_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed inventory times with a flag for text that can't be read."""
     return reports.parse_times(read_inventory(spark, tables_dir))
 
 
 def format_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog epoch-second times rendered in the inventory's text form."""
     return reports.format_times(read_table(spark, tables_dir, "hms_tbls"))
 
 
@@ -144,47 +166,58 @@ def format_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every table with its database, type, location and ordered partition keys."""
     return cat.table_catalog(read_catalog(spark, tables_dir))
 
 
 def partition_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every partition with the location its data really lives at."""
     return cat.partition_catalog(read_catalog(spark, tables_dir))
 
 
 def partition_spec(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded partition key/value pairs and a quoted partition clause."""
     return cat.partition_spec(read_table(spark, tables_dir, "hms_partitions"))
 
 
 def location_normalise(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Storage locations split into scheme, authority and normalised path."""
     return cat.location_normalise(read_table(spark, tables_dir, "hms_sds"))
 
 
 def shared_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paths on this cluster claimed by more than one table or partition."""
     return cat.shared_locations(read_catalog(spark, tables_dir))
 
 
 def missing_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tables and partitions on this cluster with no inventory entry at their path."""
     return cat.missing_locations(read_inventory(spark, tables_dir), read_catalog(spark, tables_dir))
 
 
 def orphan_directories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Warehouse directories no table or partition claims."""
     return cat.orphan_directories(read_inventory(spark, tables_dir), read_catalog(spark, tables_dir))
 
 
 def catalog_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files, bytes and newest read and write held by each table."""
     return cat.catalog_usage(read_inventory(spark, tables_dir), read_catalog(spark, tables_dir))
 
 
 def file_table_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each file attributed to the nearest enclosing table or partition location."""
     return cat.file_table_attribution(read_inventory(spark, tables_dir), read_catalog(spark, tables_dir))
 
 
 def partition_key_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partitions whose name disagrees with their table's keys or stored values."""
     c = read_catalog(spark, tables_dir)
     return cat.partition_key_consistency(c.partitions, c.partition_keys, c.partition_key_vals)
 
 
 def partition_day_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing days between a table's first and last daily partition."""
     return cat.partition_day_gaps(read_catalog(spark, tables_dir))
 
 
@@ -192,22 +225,27 @@ def partition_day_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def table_cleanup_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unpartitioned, unshared tables whose whole location has expired."""
     return plans.table_cleanup_plan(read_inventory(spark, tables_dir), read_catalog(spark, tables_dir), DAILY_POLICY)
 
 
 def partition_cleanup_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unshared partitions whose own location has expired."""
     return plans.partition_cleanup_plan(read_inventory(spark, tables_dir), read_catalog(spark, tables_dir), DAILY_POLICY)
 
 
 def combined_cleanup_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """File, table and partition plans in one reviewable shape."""
     return plans.combined_cleanup_plan(read_inventory(spark, tables_dir), read_catalog(spark, tables_dir), DAILY_POLICY)
 
 
 def exclusion_list_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table exclusion file as clean qualified names."""
     return exclusions.clean_exclusions(read_table(spark, tables_dir, "avoid_table_lines"))
 
 
 def cleanup_plan_with_exclusions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Table and partition plans with 'tmp', 'sandbox' and the listed tables withheld."""
     policy = DAILY_POLICY.with_options(avoid_databases=AVOIDED_DATABASES)
     names = exclusions.clean_exclusions(read_table(spark, tables_dir, "avoid_table_lines"))
     return plans.cleanup_plan_with_exclusions(
@@ -216,50 +254,61 @@ def cleanup_plan_with_exclusions(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def table_cleanup_plan_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The original tool's table selection, for read-only comparison."""
     return plans.table_cleanup_plan_literal(read_inventory(spark, tables_dir), read_catalog(spark, tables_dir), DAILY_POLICY)
 
 
 def partition_cleanup_plan_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The original tool's partition selection, for read-only comparison."""
     return plans.partition_cleanup_plan_literal(
         read_inventory(spark, tables_dir), read_catalog(spark, tables_dir), DAILY_POLICY
     )
 
 
 def literal_vs_safe_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Items that only one of the original and the safe selection holds."""
     return plans.literal_vs_safe_diff(read_inventory(spark, tables_dir), read_catalog(spark, tables_dir), DAILY_POLICY)
 
 
 def literal_plan_hazards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live, protected and unknown-time files beneath each literally selected item."""
     return plans.literal_plan_hazards(read_inventory(spark, tables_dir), read_catalog(spark, tables_dir), DAILY_POLICY)
 
 
 def table_drop_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The DROP TABLE statement for each planned table."""
     return plans.table_drop_statements(table_cleanup_plan(spark, tables_dir))
 
 
 def partition_drop_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The DROP PARTITION statement for each planned partition."""
     return plans.partition_drop_statements(partition_cleanup_plan(spark, tables_dir))
 
 
 def nested_target_reduction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plan items left after removing those beneath another item."""
     return plans.nested_target_reduction(combined_cleanup_plan(spark, tables_dir), DAILY_POLICY.root_uri)
 
 
 def reclaimable_space_by_database(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned tables, partitions, files and bytes per database."""
     return plans.reclaimable_space_by_database(
         plans.catalog_cleanup_plan(read_inventory(spark, tables_dir), read_catalog(spark, tables_dir), DAILY_POLICY)
     )
 
 
 def owner_cleanup_notice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the next run would take from each owner."""
     return plans.owner_cleanup_notice(read_inventory(spark, tables_dir), read_catalog(spark, tables_dir), DAILY_POLICY)
 
 
 def option_set_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Problems of each stored option set."""
     return opts.option_set_validation(read_table(spark, tables_dir, "clean_options"))
 
 
 def multi_option_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Planned files and bytes of every valid stored option set, from one scan."""
     return opts.multi_option_plan(
         read_inventory(spark, tables_dir), read_table(spark, tables_dir, "clean_options"), AS_OF
     )
@@ -269,27 +318,33 @@ def multi_option_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def inventory_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every dump line parsed into the inventory columns, with a status."""
     return inv.inventory_scan(read_table(spark, tables_dir, "fsimage_dumps"))
 
 
 def snapshot_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest complete dump with its image number and line count."""
     return inv.snapshot_latest(read_table(spark, tables_dir, "fsimage_dumps"))
 
 
 def fsimage_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The newest complete dump published as the typed inventory, bad lines set aside."""
     dumps = read_table(spark, tables_dir, "fsimage_dumps")
     return inv.fsimage_ingest(spark, dumps, _scratch(spark, "ingest"))
 
 
 def inventory_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The inventory published as the typed 2026-12-01 snapshot."""
     return inv.inventory_publish(spark, read_inventory(spark, tables_dir), _scratch(spark, "publish"), SNAPSHOT_LABEL)
 
 
 def inventory_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A path-keyed history over all complete dumps."""
     return inv.inventory_history_merge(read_table(spark, tables_dir, "fsimage_dumps"))
 
 
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Paths added, removed, rewritten or only read between the two newest dumps."""
     return inv.snapshot_diff(read_table(spark, tables_dir, "fsimage_dumps"))
 
 
@@ -297,21 +352,26 @@ def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def outcome_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct steps and targets per run, action and status."""
     return outcomes.outcome_summary(read_table(spark, tables_dir, "cleanup_outcomes"))
 
 
 def outcome_latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The final status of each step of each run."""
     return outcomes.outcome_latest_status(read_table(spark, tables_dir, "cleanup_outcomes"))
 
 
 def restore_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The moves that undo run run-20261120-0300."""
     return outcomes.restore_plan(read_table(spark, tables_dir, "cleanup_outcomes"), RESTORE_RUN_ID)
 
 
 def trash_purge_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trash run folders past their retention and not yet purged."""
     return outcomes.trash_purge_plan(read_table(spark, tables_dir, "cleanup_outcomes"), AS_OF, timedelta(minutes=360))
 
 
 def metastore_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six catalog tables copied into the lethe_catalog_copy namespace, with row counts."""
     tables = {name: read_table(spark, tables_dir, name) for name in CATALOG_TABLES}
     return copy_catalog(spark, tables, CATALOG_COPY_NAMESPACE, _scratch(spark, "catalog-copy"))
