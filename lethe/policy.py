@@ -119,31 +119,38 @@ class RetentionPolicy:
         cond = under_any(p, self.target_paths)
         return F.lit(True) if cond is None else cond
 
-    def old(self, accesstime: str = "accesstime", modificationtime: str = "modificationtime") -> Column:
-        """Both times known and strictly before the cutoff.
+    def old_text(self, accesstime: str = "accesstime", modificationtime: str = "modificationtime") -> Column:
+        """Both time texts sort before the cutoff text: implied by :meth:`old`, and
+        cheap enough for the Parquet scan to use against row-group statistics."""
+        cut_text = F.lit(self.cutoff_text)
+        return (F.col(accesstime) < cut_text) & (F.col(modificationtime) < cut_text)
 
-        The text comparison is implied by the parsed one; it is added so the
-        Parquet scan can skip row groups by their min/max statistics.
-        """
+    def old(self, accesstime: str = "accesstime", modificationtime: str = "modificationtime") -> Column:
+        """Both times known and strictly before the cutoff."""
         cut = F.lit(self.cutoff)
-        cut_text = F.lit(self.cutoff_text)
-        acc = known_time(accesstime)
-        mod = known_time(modificationtime)
         return (
-            (F.col(accesstime) < cut_text)
-            & (F.col(modificationtime) < cut_text)
-            & (acc < cut)
-            & (mod < cut)
+            self.old_text(accesstime, modificationtime)
+            & (known_time(accesstime) < cut)
+            & (known_time(modificationtime) < cut)
         )
 
     def eligible(self) -> Column:
         """A file row the safe rules allow to clean, as a filter condition.
 
         A plain conjunction, so the scan can take its simple terms (replication,
-        text bounds, prefixes and suffixes) as pushed filters. NULL counts as
-        not eligible.
+        text bounds, prefixes and suffixes) as pushed filters. The cheap terms
+        come first; times are parsed only for rows that pass them. NULL counts
+        as not eligible.
         """
-        return (F.col("replication") > 0) & self.old() & self.targeted() & ~self.protected()
+        cut = F.lit(self.cutoff)
+        return (
+            (F.col("replication") > 0)
+            & self.old_text()
+            & self.targeted()
+            & ~self.protected()
+            & (known_time("accesstime") < cut)
+            & (known_time("modificationtime") < cut)
+        )
 
     def eligible_flag(self) -> Column:
         """:meth:`eligible` as a never-NULL boolean, for projecting as a column."""
