@@ -49,7 +49,7 @@ def file_cleanup_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def file_cleanup_plan_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original tool's file selection, for read-only comparison."""
+    """The legacy file selection rules, for read-only comparison."""
     return files.file_cleanup_plan_literal(read_inventory(spark, tables_dir), DAILY_POLICY)
 
 
@@ -254,19 +254,19 @@ def cleanup_plan_with_exclusions(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def table_cleanup_plan_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original tool's table selection, for read-only comparison."""
+    """The legacy table selection rules, for read-only comparison."""
     return plans.table_cleanup_plan_literal(read_inventory(spark, tables_dir), read_catalog(spark, tables_dir), DAILY_POLICY)
 
 
 def partition_cleanup_plan_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The original tool's partition selection, for read-only comparison."""
+    """The legacy partition selection rules, for read-only comparison."""
     return plans.partition_cleanup_plan_literal(
         read_inventory(spark, tables_dir), read_catalog(spark, tables_dir), DAILY_POLICY
     )
 
 
 def literal_vs_safe_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Items that only one of the original and the safe selection holds."""
+    """Items that only one of the legacy and the safe selection holds."""
     return plans.literal_vs_safe_diff(read_inventory(spark, tables_dir), read_catalog(spark, tables_dir), DAILY_POLICY)
 
 

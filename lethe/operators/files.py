@@ -29,7 +29,7 @@ def file_cleanup_plan(inventory: DataFrame, policy: RetentionPolicy) -> DataFram
 
 
 def file_cleanup_plan_literal(inventory: DataFrame, policy: RetentionPolicy) -> DataFrame:
-    """The original tool's file selection, kept for read-only comparison.
+    """The legacy file selection rules, kept for read-only comparison.
 
     It compares access time as text against the cutoff text (so a never
     recorded time counts as old), ignores modification time, and matches

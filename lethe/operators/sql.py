@@ -481,11 +481,11 @@ bad_values AS (
   LEFT JOIN vals v ON v.part_id = p.part_id AND v.integer_idx = p.pos - 1
   WHERE p.value IS NULL OR v.part_key_val IS NULL OR v.part_key_val <> p.value
 ),
-judged AS (
+checked AS (
   SELECT n.part_id, n.tbl_id,
          CASE WHEN tk.keys IS NULL OR n.keys <> tk.keys THEN 'keys'
               WHEN n.part_id IN (SELECT part_id FROM bad_values) THEN 'values' END AS problem
   FROM names n LEFT JOIN tk ON tk.tbl_id = n.tbl_id
 )
-SELECT * FROM judged WHERE problem IS NOT NULL
+SELECT * FROM checked WHERE problem IS NOT NULL
 """

@@ -249,7 +249,7 @@ def _literal_stale_dirs(inventory: DataFrame, policy: RetentionPolicy) -> DataFr
 
 
 def table_cleanup_plan_literal(inventory: DataFrame, catalog: Catalog, policy: RetentionPolicy) -> DataFrame:
-    """The original tool's table selection: a table whose location equals the
+    """The legacy table selection rules: a table whose location equals the
     directory of any literally stale file. For comparison only."""
     keyed = catalog.partition_keys.select("tbl_id").distinct()
     tables = table_rows(catalog).join(keyed, "tbl_id", "left_anti")
@@ -262,7 +262,7 @@ def table_cleanup_plan_literal(inventory: DataFrame, catalog: Catalog, policy: R
 
 
 def partition_cleanup_plan_literal(inventory: DataFrame, catalog: Catalog, policy: RetentionPolicy) -> DataFrame:
-    """The original tool's partition selection, assuming each partition sits at
+    """The legacy partition selection rules, assuming each partition sits at
     table location + '/' + part_name. For comparison only."""
     p = catalog.partitions.select("tbl_id", "part_name")
     t = table_rows(catalog).select("tbl_id", "dbname", "tbl_name", "location")
