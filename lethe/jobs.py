@@ -339,8 +339,16 @@ def inventory_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def inventory_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A path-keyed history over all complete dumps."""
-    return inv.inventory_history_merge(read_table(spark, tables_dir, "fsimage_dumps"))
+    """A path-keyed history over all complete dumps, upserted into a stored history table."""
+    history = inv.write_history(spark, read_table(spark, tables_dir, "fsimage_dumps"), _scratch(spark, "history"))
+    return history.select(
+        "path",
+        F.col("first_image").cast("bigint").alias("first_image"),
+        F.col("last_image").cast("bigint").alias("last_image"),
+        F.coalesce("in_latest", F.lit(False)).alias("in_latest"),
+        "last_access",
+        "last_modified",
+    )
 
 
 def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
