@@ -19,6 +19,7 @@ from lethe.operators import files, outcomes, reports
 from lethe.plans import options as opts
 from lethe.plans import retention as plans
 from lethe.policy import RetentionPolicy, policy_from_options
+from lethe.actions.moves import save_plan
 from lethe.session import work_dir
 from lethe.sources import exclusions, inventory as inv
 from lethe.sources.metastore import metastore_snapshot as copy_catalog
@@ -235,8 +236,9 @@ def partition_cleanup_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def combined_cleanup_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """File, table and partition plans in one reviewable shape."""
-    return plans.combined_cleanup_plan(read_inventory(spark, tables_dir), read_catalog(spark, tables_dir), DAILY_POLICY)
+    """File, table and partition plans in one reviewable shape, saved before anything changes."""
+    plan = plans.combined_cleanup_plan(read_inventory(spark, tables_dir), read_catalog(spark, tables_dir), DAILY_POLICY)
+    return save_plan(spark, plan, _scratch(spark, "plan"))
 
 
 def exclusion_list_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
