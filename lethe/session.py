@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import re
 import tempfile
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -25,15 +28,18 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app_name: str = "
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for written plans, checkpoints and job state.
 
-    It is the cluster's ``spark.checkpoint.dir``. Where the session names
-    none (a local run), a fresh folder is made and set as the checkpoint
-    folder for the rest of the session.
+    It is the cluster's ``spark.checkpoint.dir``, a path or a URI. Where a
+    local session names none, a fresh folder is made and set as the
+    checkpoint folder for the rest of the session; on a cluster every node
+    would write to its own disk, so a missing folder is an error there.
     """
     sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
         current = sc.getCheckpointDir()
     if not current:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="lethe-work-")
         spark.conf.set("spark.checkpoint.dir", current)
     if not sc.getCheckpointDir():
@@ -41,7 +47,7 @@ def work_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
-_SHIPPED: set[tuple[int, str]] = set()
+_SHIPPED: set[tuple[str, str]] = set()
 
 
 def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
@@ -49,18 +55,15 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
 
     A cluster normally installs the library on every node; this covers
     sessions where it is only on the driver. The package is zipped into the
-    shared work folder and added once per session.
+    driver's temporary folder, from which Spark serves it to the executors,
+    once per session.
     """
-    import os
-    import uuid
-    import zipfile
-
     pkg = os.path.abspath(package_dir or os.path.dirname(os.path.abspath(__file__)))
-    key = (id(spark.sparkContext), pkg)
+    key = (spark.sparkContext.applicationId, pkg)
     if key in _SHIPPED:
         return
     name = os.path.basename(pkg)
-    target = f"{work_dir(spark)}/py-{name}-{uuid.uuid4().hex[:8]}.zip"
+    target = os.path.join(tempfile.mkdtemp(prefix="lethe-py-"), f"{name}.zip")
     with zipfile.ZipFile(target, "w") as zf:
         for folder, _, files in os.walk(pkg):
             for f in files:
