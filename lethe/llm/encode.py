@@ -19,9 +19,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Distinct pieces a task remembers from batch to batch; beyond that it starts anew.
-MAX_PIECES = 600_000
+MAX_PIECES = 250_000
 # Bytes of text handled at once.
-BATCH_BYTES = 24 << 20
+BATCH_BYTES = 8 << 20
 
 
 def load_tokenizer(path: str):

@@ -42,7 +42,7 @@ def _sets(docs: DataFrame, size: int, signatures: bool) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         family, weights = _hash_family(), powers(BASE, 1 << 10)[:ROWS]
         for batch in batches:
-            for at, texts in text_batches(batch.column(1), 8 << 20):
+            for at, texts in text_batches(batch.column(1), 1 << 20):
                 words, ends = word_hashes(texts)
                 ids, starts = batch.column(0).slice(at, len(texts)), np.append(0, ends[:-1])
                 sets = [shingles(words[a:b], size) for a, b in zip(starts, ends, strict=True)]
