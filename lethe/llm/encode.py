@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +60,7 @@ class PieceTable:
         known = len(self.number)
         self.number.update(zip(pieces, range(known, known + len(pieces)), strict=True))
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter((i for ids in encoded for i in ids), np.int32, int(lengths.sum()))
+        flat = np.fromiter(chain.from_iterable(encoded), np.int32, int(lengths.sum()))
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
         self.ids = np.concatenate([self.ids, flat])
 
@@ -77,11 +78,16 @@ class Encoder:
         self.added = "|".join(map(re.escape, added))
         self.table = PieceTable()
 
-    def _numbers(self, pieces: list[str]) -> np.ndarray:
+    def _numbers(self, pieces: list[str], before: str) -> np.ndarray:
+        """Where each piece stands in the table; ``before`` is what precedes it in its text.
+
+        The table names pieces after a space by themselves, those at the start of a text by a space and the piece.
+        """
         known = self.table.number
-        if new := [p for p in dict.fromkeys(pieces) if p not in known]:
-            self.table.add(new, self.encode_pieces(new))
-        return np.fromiter(map(known.__getitem__, pieces), np.int64, len(pieces))
+        names = pieces if before else [" " + p for p in pieces]
+        if new := {n: p for n, p in zip(names, pieces, strict=True) if n not in known}:
+            self.table.add(list(new), self.encode_pieces([before + p for p in new.values()]))
+        return np.array([known[n] for n in names], np.int64)
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text (no nulls) as int32."""
@@ -93,12 +99,12 @@ class Encoder:
         bounds = cuts.offsets.to_numpy()
         bounds, codes = bounds - bounds[0], cuts.flatten().dictionary_encode()
         pieces, which = codes.dictionary.to_pylist(), codes.indices.to_numpy()
-        unsafe = np.fromiter((not p or p[0].isspace() or p[-1].isspace() for p in pieces), bool, len(pieces))
-        whole = np.logical_or.reduceat(unsafe[which], bounds[:-1])
+        bare = pc.and_(pc.equal(pc.utf8_trim_whitespace(codes.dictionary), codes.dictionary), pc.greater(pc.binary_length(codes.dictionary), 0))
+        whole = np.logical_or.reduceat(~bare.to_numpy(zero_copy_only=False)[which], bounds[:-1])
         if self.added:
             whole |= pc.match_substring_regex(texts, self.added, ignore_case=True).to_numpy(zero_copy_only=False)
-        numbers = self._numbers([" " + p for p in pieces])[which]
-        numbers[bounds[:-1]] = self._numbers([pieces[i] for i in which[bounds[:-1]]])
+        numbers = self._numbers(pieces, " ")[which]
+        numbers[bounds[:-1]] = self._numbers([pieces[i] for i in which[bounds[:-1]]], "")
         starts = self.table.starts[numbers]
         lengths = self.table.starts[numbers + 1] - starts
         ends = np.cumsum(lengths)
