@@ -27,7 +27,10 @@ def normalise_path_text(p: str) -> str:
 
 def parent_dir(path: Column | str) -> Column:
     """Text before the last '/'; '' for a root-level file such as '/x'."""
-    return F.regexp_extract(_col(path), r"^(.*)/[^/]*$", 1)
+    c = _col(path)
+    # By position: a pattern would have to allow for line breaks in names.
+    parent = F.substring(c, F.lit(1), F.length(c) - F.length(base_name(c)) - F.lit(1))
+    return F.when(~c.contains("/"), F.lit("")).otherwise(parent)
 
 
 def base_name(path: Column | str) -> Column:

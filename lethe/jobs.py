@@ -8,6 +8,7 @@ taken at 2026-12-01 00:00 (UTC) with a three-day retention, protecting
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -342,7 +343,9 @@ def inventory_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def inventory_history_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A path-keyed history over all complete dumps, upserted into a stored history table."""
-    history = inv.write_history(spark, read_table(spark, tables_dir, "fsimage_dumps"), _scratch(spark, "history"))
+    # One history per table folder: a second run merges into what the first one stored.
+    place = hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:16]
+    history = inv.write_history(spark, read_table(spark, tables_dir, "fsimage_dumps"), f"{work_dir(spark)}/history-{place}")
     return history.select(
         "path",
         F.col("first_image").cast("bigint").alias("first_image"),

@@ -27,17 +27,16 @@ def file_rows(inventory: DataFrame) -> DataFrame:
     return inventory.where(F.col("replication") > 0).dropDuplicates()
 
 
-# What identifies one file for roll-ups: a row repeated in the dump with the same
-# path, replication, times and size is the same file and counts once.
+# What roll-ups need to know of a file.
 FILE_IDENTITY = ("path", "replication", "modificationtime", "accesstime", "filesize")
 
 
 def file_identities(inventory: DataFrame, condition) -> DataFrame:
     """Distinct file identities of the rows meeting ``condition``.
 
-    Only the five identity columns are read, so the scan prunes the rest.
+    Rows are repeats only when they agree in every column.
     """
-    return inventory.where(condition).select(*FILE_IDENTITY).dropDuplicates()
+    return inventory.where(condition).dropDuplicates().select(*FILE_IDENTITY)
 
 
 def _counted_as_files(inventory: DataFrame) -> DataFrame:
@@ -188,12 +187,12 @@ def quota_usage(inventory: DataFrame) -> DataFrame:
     quota_dirs = rows.where((F.col("replication") == 0) & ((F.col("nsquota") > 0) | (F.col("dsquota") > 0))).select(
         F.col("path").alias("dir"), "nsquota", "dsquota"
     ).dropDuplicates(["dir"])
-    entries = rows.select(
+    entries = rows.where(F.col("path") != "/").select(
         parent_dir("path").alias("dir"),
         F.when(F.col("replication") > 0, F.col("filesize") * F.col("replication")).alias("space"),
     )
     by_dir = entries.groupBy("dir").agg(F.count(F.lit(1)).alias("names"), F.sum("space").alias("space"))
-    rolled = rollup_to_ancestors(by_dir, ["names", "space"], [])
+    rolled = rollup_to_ancestors(by_dir, ["names", "space"], [], include_root=True)
     # Only ancestors that carry a quota matter: keep the join small by semi-filtering first.
     used = rolled.join(quota_dirs.select("dir"), "dir", "left_semi")
     out = quota_dirs.join(used, "dir", "left").select(

@@ -76,7 +76,7 @@ def access_age_histogram(inventory: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-TRASH_PATH_REGEX = r"^/user/([^/]+)/\.Trash/([^/]+)/(.+)$"
+TRASH_PATH_REGEX = r"(?s)^/user/([^/]+)/\.Trash/([^/]+)/(.+)$"
 
 
 def trash_usage(inventory: DataFrame) -> DataFrame:

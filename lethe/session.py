@@ -47,6 +47,16 @@ def work_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def finished_folders(spark: SparkSession, parent: str) -> list[str]:
+    """Names of the folders in ``parent`` whose writing job ended, sorted; none if ``parent`` is missing."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(parent)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(path) if status.isDirectory()]
+    return sorted(n for n in names if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{parent}/{n}/_SUCCESS")))
+
+
 _SHIPPED: set[tuple[str, str]] = set()
 
 

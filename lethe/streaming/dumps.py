@@ -39,7 +39,7 @@ def _process_batch(spark: SparkSession, store: DumpStore):
         if known is not None:
             # Lines of dumps older than the current one can never be published.
             floor = int(known[len("fsimage_"):])
-            lines = lines.where(F.substring("dump_file", 9, 64).cast("decimal(38,0)") >= F.lit(floor))
+            lines = lines.where(F.expr("substring(dump_file, 9)").cast("decimal(38,0)") >= F.lit(floor))
         parsed = parse_dump_lines(lines).persist()
         try:
             (
@@ -62,10 +62,12 @@ def _process_batch(spark: SparkSession, store: DumpStore):
             )
         finally:
             parsed.unpersist()
+        # A dump's checksum file is written once the dump is whole.
+        finished = batch.where(F.col("dump_file").endswith(".md5")).select(F.regexp_replace("dump_file", r"\.md5$", "").alias("dump_file"))
         newest = (
-            lines.select("dump_file")
+            finished.where(F.col("dump_file").rlike(DUMP_NAME_REGEX))
             .distinct()
-            .withColumn("image_no", F.substring("dump_file", 9, 64).cast("decimal(38,0)"))
+            .withColumn("image_no", F.expr("substring(dump_file, 9)").cast("decimal(38,0)"))
             .orderBy(F.desc("image_no"))
             .first()
         )

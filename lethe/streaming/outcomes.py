@@ -39,7 +39,8 @@ class OutcomeStore:
 
 def row_hash(cols=OUTCOME_COLUMNS):
     """A stable hash of a whole row, NULLs included, used as its identity."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256)
+    exact = [F.unix_micros(c).alias(c) if c in ("event_time", "logged_at") else F.col(c) for c in cols]
+    return F.sha2(F.to_json(F.struct(*exact), {"ignoreNullFields": "false"}), 256)
 
 
 def _process_batch(spark: SparkSession, store: OutcomeStore):

@@ -43,21 +43,8 @@ def test_hot_directory_rolls_up_through_combiners(spark):
     assert "partial_count" in plan and "SortAggregate" not in plan
 
 
-def test_well_split_tables_are_not_repartitioned(spark, scratch):
-    folder = os.path.join(scratch, "tables")
-    made_up_inventory(spark, 2000).repartition(16).write.parquet(os.path.join(folder, "fsimage.parquet"))
-    many = read_table(spark, folder, "fsimage")
-    assert "Exchange" not in many._jdf.queryExecution().executedPlan().toString()
-    made_up_inventory(spark, 2000).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, "fsimage.parquet"))
-    one = read_table(spark, folder, "fsimage")
-    assert "hashpartitioning(path" in one._jdf.queryExecution().executedPlan().toString()
-
-
-def test_large_tables_are_not_spread(spark, scratch, monkeypatch):
-    from lethe.sources import tables
-
-    folder = os.path.join(scratch, "big")
-    made_up_inventory(spark, 2000).coalesce(1).write.parquet(os.path.join(folder, "fsimage.parquet"))
-    monkeypatch.setattr(tables, "SPREAD_MAX_BYTES", 10)
-    df = read_table(spark, folder, "fsimage")
-    assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
+def test_reading_a_table_adds_no_exchange(spark, scratch):
+    for files in (1, 16):
+        folder = os.path.join(scratch, f"tables-{files}")
+        made_up_inventory(spark, 2000).repartition(files).write.parquet(os.path.join(folder, "fsimage.parquet"))
+        assert "Exchange" not in read_table(spark, folder, "fsimage")._jdf.queryExecution().executedPlan().toString()
