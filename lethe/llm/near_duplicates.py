@@ -18,8 +18,10 @@ from lethe.session import ship_package
 # Bands of 6 minima: a pair alike by 0.8 shares none of 32 bands once in 17,000 times.
 BANDS, ROWS = 32, 6
 # A pair whose signatures agree on less than the threshold minus this is dropped unread:
-# over 5 standard deviations below what a true link shows.
-SIGNATURE_MARGIN = 0.16
+# 4 standard deviations below what a true link shows.
+SIGNATURE_MARGIN = 0.12
+# Members of a band in one block, on average; blocks are compared two by two.
+BLOCK = 256
 
 
 def _hash_family() -> tuple[np.ndarray, np.ndarray]:
@@ -73,6 +75,54 @@ def _alike(pairs: DataFrame, least: float) -> DataFrame:
     return pairs.select("left", "right", "a", "b").mapInArrow(compare, f"left {kind}, right {kind}")
 
 
+def _mixed_bands(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of bands that hold more than one component, with their component so far."""
+    placed = members.join(groups, F.col("id") == F.col("node"), "left")
+    placed = store(placed.select("id", "band", "value", F.coalesce("component", "id").alias("component")), "placed")
+    mixed = placed.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return placed.join(mixed.select("band", "value"), ["band", "value"])
+
+
+def _links_across(members: DataFrame, described: DataFrame, percent: int) -> DataFrame:
+    """Links (left, right) that join components within bands.
+
+    ``members`` are rows of id, band, value and component, ``described`` has
+    signature, bands and shingles of each id. Large bands are cut into blocks
+    by hash; each pair of blocks meets in one task, which returns only links.
+    """
+    sizes = members.groupBy("band", "value").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    placed = members.join(sizes, ["band", "value"]).withColumn("block", F.pmod(F.hash("id"), "blocks"))
+    cells = placed.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    cells = cells.select("id", "band", "value", "component", "block", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
+    cells = cells.join(described.select("id", "signature", "bands", "shingles"), "id")
+
+    def compare(cell: pa.Table) -> pa.Table:
+        column = lambda name: cell.column(name).combine_chunks()
+        ids, group, block = column("id"), column("component").to_numpy(), column("block").to_numpy()
+        signatures = np.frombuffer(b"".join(column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
+        bands = column("bands").flatten().to_numpy().reshape(len(ids), -1)[:, : column("band")[0].as_py()]
+        lists = column("shingles")
+        sets = [lists[i].values.to_numpy() for i in range(len(ids))]
+        sizes, apart = np.array([len(x) for x in sets]), column("low")[0].as_py() != column("high")[0].as_py()
+        group, left, right = np.unique(group, return_inverse=True)[1], [], []
+        for i in range(len(ids) - 1):
+            near = (signatures[i + 1 :] == signatures[i]).mean(axis=1) >= percent / 100 - SIGNATURE_MARGIN
+            # A pair that an earlier band also holds was compared there; blocks meet themselves in cells of their own.
+            near &= ~(bands[i + 1 :] == bands[i]).any(axis=1) & ((block[i + 1 :] != block[i]) == apart)
+            for j in (np.flatnonzero(near) + i + 1).tolist():
+                if group[i] == group[j] or 100 * min(sizes[i], sizes[j]) < percent * max(sizes[i], sizes[j]):
+                    continue
+                common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * common >= percent * (sizes[i] + sizes[j] - common):
+                    left.append(i)
+                    right.append(j)
+                    group[group == group[j]] = group[i]
+        return pa.table({"left": ids.take(pa.array(left, pa.int64())), "right": ids.take(pa.array(right, pa.int64()))})
+
+    kind = members.schema["id"].dataType.simpleString()
+    return store(cells.groupBy("band", "value", "low", "high").applyInArrow(compare, f"left {kind}, right {kind}"), "linked-across")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_shingles``, ``component_id`` and ``kept`` for every document.
 
@@ -85,9 +135,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     rows with a null key are linked with nothing and kept.
 
     Documents with equal sets are first folded into one. Each folded document
-    is compared with the first of every band it shares; bands that then still
-    hold several components are compared across them, so that no candidate
-    pair between components stays unread.
+    is compared with the first member of every band it shares, and links join
+    components. Bands that still hold several components are compared across
+    them, block against block, so no pair that could join two components stays
+    unread and no task gets more than two blocks.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -96,8 +147,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
     folded = known.groupBy("set_key").agg(F.min("id").alias("first"))
     firsts = folded.select(F.col("first").alias("id"), "set_key")
     banded = known.join(firsts, ["id", "set_key"], "left_semi").select("id", "set_key", F.posexplode("bands").alias("band", "value"))
-    shared = banded.groupBy("band", "value").agg(F.min("id").alias("head"), F.max("id").alias("tail")).where("head < tail")
-    members = store(banded.join(shared, ["band", "value"]).select("id", "band", "value", "head"), "members")
+    shared = banded.groupBy("band", "value").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
+    members = store(banded.join(shared, ["band", "value"]).select("id", "band", "value"), "members")
 
     involved = members.select("id").distinct()
     signatures = known.join(involved, "id", "left_semi").select("id", "set_key", "signature", "n_shingles").dropDuplicates(["id", "set_key"])
@@ -115,17 +166,14 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, key: str
         common = F.size(F.array_intersect("a", "b"))
         return near.where(100 * common >= percent * (F.size("a") + F.size("b") - common)).select("left", "right")
 
+    # One member of each band is compared with all others there; most groups come together by that.
+    pivots = members.groupBy("band", "value").agg(F.min("id").alias("right"))
+    pairs = members.join(pivots, ["band", "value"]).where("id > right").select(F.col("id").alias("left"), "right").distinct()
+    links = store(confirmed(pairs), "linked")
+    rest = _links_across(_mixed_bands(members, connected_components(links)), known.join(contents.drop("n_shingles"), "id"), percent)
     same = known.join(folded, "set_key").where("id > first").select(F.col("id").alias("left"), F.col("first").alias("right"))
-    links = store(confirmed(members.where("id > head").select(F.col("id").alias("left"), F.col("head").alias("right")).distinct()), "linked")
-    groups = connected_components(links)
-    placed = store(members.join(groups, F.col("id") == F.col("node"), "left").select("id", "band", "value", "head", F.coalesce("component", "id").alias("component")), "placed")
-    mixed = placed.groupBy("band", "value").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band", "value")
-    left = placed.join(mixed, ["band", "value"])
-    right = left.select("band", "value", F.col("id").alias("other"), F.col("component").alias("other_component"))
-    across = left.where("id != head").join(right.where("other != head"), ["band", "value"]).where("component < other_component")
-    across = across.select(F.greatest("id", "other").alias("left"), F.least("id", "other").alias("right")).distinct()
-    found = connected_components(same.union(links).union(confirmed(across)))
-    result = sets.select("id", "n_shingles").join(found, F.col("id") == F.col("node"), "left")
+    groups = connected_components(same.union(links).union(rest))
+    result = sets.select("id", "n_shingles").join(groups, F.col("id") == F.col("node"), "left")
     component = F.coalesce("component", "id")
     return result.select(F.col("id").alias(key), "n_shingles", component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
 
