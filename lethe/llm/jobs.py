@@ -36,10 +36,11 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
     Starts a new cache, so that the counts come from these tables alone.
     """
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
-    counted = token_counts.count_tokens(docs, _tokenizer("piece_bpe_32k.model"), new_folder(spark, "token-counts"))
     size = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
-    return counted.select("doc_id", size.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > MAX_TOKENS).alias("over_limit"))
+    # Sizes are taken first, so that the join of the counts doesn't carry the texts.
+    docs = _table(spark, folder, "documents").select("doc_id", size.alias("n_bytes"), "text")
+    counted = token_counts.count_tokens(docs, _tokenizer("piece_bpe_32k.model"), new_folder(spark, "token-counts"))
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > MAX_TOKENS).alias("over_limit"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
