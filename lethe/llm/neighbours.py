@@ -36,7 +36,7 @@ def map_with_next(docs: DataFrame, compute: Callable[[str, str], tuple], schema:
     copy = F.struct(F.col("before").alias("part"), F.lit(True).alias("copy"))
     sent = rows.join(F.broadcast(begins), F.col("key").eqNullSafe(F.col("begin")) & F.col("before").isNotNull(), "left")
     sent = sent.select("key", "text", F.explode(F.when(F.col("before").isNull(), F.array(own)).otherwise(F.array(own, copy))).alias("to"))
-    sent = sent.select("key", "text", "to.part", "to.copy").repartition(parts, "part").sortWithinPartitions("part", "copy", "key", "text")
+    sent = sent.select("key", "text", "to.part", "to.copy").repartitionById(parts, F.col("part")).sortWithinPartitions("part", "copy", "key", "text")
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None
