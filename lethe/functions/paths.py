@@ -68,12 +68,13 @@ def collapse_slashes(text: Column | str) -> Column:
     return F.when(collapsed == "/", collapsed).otherwise(F.regexp_replace(collapsed, "/$", ""))
 
 
-def explode_prefixes(df: DataFrame, col: str, out: str, include_self: bool = True) -> DataFrame:
+def explode_prefixes(df: DataFrame, col: str, out: str, include_self: bool = True, root: str | None = None) -> DataFrame:
     """One row per directory prefix of ``col``: the input row repeated with ``out`` set.
 
-    Prefixes are the texts before each '/', the empty root left out; with
-    ``include_self`` the value itself is added. So '/a/b' gives '/a' and
-    '/a/b' (or only '/a'), and '' gives no row. The prefixes come from
+    Prefixes are the texts before each '/'; with ``include_self`` the value
+    itself is added. So '/a/b' gives '/a' and '/a/b' (or only '/a'). The root
+    is left out unless ``root`` gives the text that stands for it, such as '/'
+    or ''. The prefixes come from
     ``explode(sequence(...))`` and ``substring_index``, both generated code,
     so the cost per row is linear in the path depth.
     """
@@ -83,7 +84,11 @@ def explode_prefixes(df: DataFrame, col: str, out: str, include_self: bool = Tru
     ks = F.when(last >= 1, F.sequence(F.lit(1), last)).otherwise(F.array().cast("array<int>"))
     exploded = df.withColumn("_prefix_k", F.explode(ks))
     prefix = F.expr(f"substring_index(`{col}`, '/', _prefix_k)")
-    return exploded.withColumn(out, prefix).drop("_prefix_k").where(F.col(out) != F.lit(""))
+    prefixes = exploded.withColumn(out, prefix).drop("_prefix_k")
+    if root is None:
+        return prefixes.where(F.col(out) != "")
+    prefixes = prefixes.withColumn(out, F.when(F.col(out) == "", F.lit(root)).otherwise(F.col(out)))
+    return prefixes if include_self else prefixes.where(F.col(out) != F.col(col))
 
 
 def split_location(location: Column | str) -> tuple[Column, Column, Column]:

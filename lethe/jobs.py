@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 from datetime import date, datetime, timedelta, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -317,6 +318,21 @@ def multi_option_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def option_set_catalog_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tables and partitions each valid stored option set would clean, its exclusion file honoured."""
+
+    def stored_exclusions(path: str) -> DataFrame:
+        try:
+            return exclusions.clean_exclusions(read_table(spark, tables_dir, "avoid_table_lines"))
+        except AnalysisException as exc:
+            raise exclusions.ExclusionListError(f"cannot read exclusion list {path!r}: {exc}") from exc
+
+    options = read_table(spark, tables_dir, "clean_options")
+    return opts.option_set_catalog_plan(
+        read_inventory(spark, tables_dir), read_catalog(spark, tables_dir), options, AS_OF, stored_exclusions
+    )
+
+
 # Inventory dumps ---------------------------------------------------------------------------
 
 
@@ -361,6 +377,11 @@ def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inv.snapshot_diff(read_table(spark, tables_dir, "fsimage_dumps"))
 
 
+def access_recording_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether successive dumps show that reads are recorded, per top-level tree."""
+    return inv.access_recording_check(read_table(spark, tables_dir, "fsimage_dumps"))
+
+
 # Outcome log ----------------------------------------------------------------------------------
 
 

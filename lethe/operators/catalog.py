@@ -186,7 +186,7 @@ def orphan_directories(inventory: DataFrame, catalog: Catalog, warehouse_root: s
     ).distinct()
     cand = dirs.join(claim_and_up, "dir", "left_anti").join(db_paths, "dir", "left_anti")
     under_claim = (
-        explode_prefixes(cand.select("dir"), "dir", "path", include_self=False)
+        explode_prefixes(cand.select("dir"), "dir", "path", include_self=False, root="/")
         .join(claimed, "path", "left_semi")
         .select("dir")
     )
@@ -232,7 +232,7 @@ def catalog_usage(inventory: DataFrame, catalog: Catalog) -> DataFrame:
     """
     objs = materialize(catalog_objects(catalog).where(F.col("path").isNotNull()).select("tbl_id", "path").distinct())
     nested = (
-        explode_prefixes(objs.select("tbl_id", "path"), "path", "anc", include_self=False)
+        explode_prefixes(objs.select("tbl_id", "path"), "path", "anc", include_self=False, root="/")
         .join(objs.select("tbl_id", F.col("path").alias("anc")), ["tbl_id", "anc"], "left_semi")
         .select("tbl_id", "path")
     )
@@ -249,7 +249,7 @@ def catalog_usage(inventory: DataFrame, catalog: Catalog) -> DataFrame:
     ]
     by_dir = files.groupBy(parent_dir("path").alias("dir")).agg(*stat_cols)
     beneath = (
-        explode_prefixes(by_dir, "dir", "path")
+        explode_prefixes(by_dir, "dir", "path", root="/")
         .join(outer_paths, "path", "left_semi")
         .groupBy("path")
         .agg(
@@ -291,7 +291,7 @@ def file_table_attribution(inventory: DataFrame, catalog: Catalog) -> DataFrame:
     )
     files = inventory.where(F.col("replication") > 0).select("path").distinct().withColumn("dir", parent_dir("path"))
     dirs = files.select("dir").distinct()
-    cands = explode_prefixes(dirs.select("dir"), "dir", "anc").join(objs, "anc")
+    cands = explode_prefixes(dirs.select("dir"), "dir", "anc", root="/").join(objs, "anc")
     nearest_len = cands.groupBy("dir").agg(F.max(F.length("anc")).alias("len"))
     nearest = cands.join(nearest_len, "dir").where(F.length("anc") == F.col("len")).drop("len", "anc").distinct()
     return files.join(nearest, "dir").select("path", "kind", "dbname", "tbl_name", "part_name")

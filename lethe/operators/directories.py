@@ -94,6 +94,37 @@ def expired_directories(inventory: DataFrame, policy: RetentionPolicy) -> DataFr
     )
 
 
+def expired_directories_by_policy(inventory: DataFrame, policies: dict[str, RetentionPolicy]) -> DataFrame:
+    """The directories of :func:`expired_directories` under each of several named policies.
+
+    All policies share one scan and one roll-up, which carries a count of
+    blocking files for each of them. Output: policy, dir, file_count, bytes
+    and last_access.
+    """
+    blocked = [f"blocked_{i}" for i in range(len(policies))]
+    files = _counted_as_files(inventory).select(
+        parent_dir("path").alias("dir"),
+        "filesize",
+        known_time("accesstime").alias("last_access"),
+        *[(~p.eligible_flag()).cast("int").alias(b) for b, p in zip(blocked, policies.values(), strict=True)],
+    )
+    by_dir = files.groupBy("dir").agg(
+        F.count(F.lit(1)).alias("file_count"),
+        F.sum("filesize").alias("bytes"),
+        F.max("last_access").alias("last_access"),
+        *[F.sum(b).alias(b) for b in blocked],
+    )
+    rolled = rollup_to_ancestors(by_dir, ["file_count", "bytes", *blocked], ["last_access"])
+    expired = F.array_compact(F.array(*[F.when(F.col(b) == 0, F.lit(name)) for b, name in zip(blocked, policies, strict=True)]))
+    return rolled.select(
+        F.explode(expired).alias("policy"),
+        "dir",
+        F.col("file_count").cast("bigint").alias("file_count"),
+        F.col("bytes").cast("bigint").alias("bytes"),
+        format_utc("last_access").alias("last_access"),
+    )
+
+
 def directory_size_rollup(inventory: DataFrame) -> DataFrame:
     """Files, bytes, replicated bytes, newest known read and newest write beneath every directory.
 

@@ -87,12 +87,12 @@ def _table_candidates(catalog: Catalog, root_uri: str, objs: DataFrame | None =
         .where(F.col("path").isNotNull())
     )
     shared = objs.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("path")
-    holds_other = explode_prefixes(objs.select("path"), "path", "anc", include_self=False).select(
+    holds_other = explode_prefixes(objs.select("path"), "path", "anc", include_self=False, root="").select(
         F.col("anc").alias("path")
     ).distinct()
     paths = objs.select(F.col("path").alias("anc")).distinct()
     inside_other = (
-        explode_prefixes(objs.select("path"), "path", "anc", include_self=False)
+        explode_prefixes(objs.select("path"), "path", "anc", include_self=False, root="")
         .join(paths, "anc", "left_semi")
         .select("path")
         .distinct()
@@ -122,7 +122,7 @@ def _partition_candidates(catalog: Catalog, root_uri: str, objs: DataFrame | Non
     shared = objs.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("path")
     table_paths = objs.where(F.col("kind") == "table").select(F.col("tbl_id").alias("owner"), F.col("path").alias("anc"))
     inside_other = (
-        explode_prefixes(parts.select("part_id", "tbl_id", "path"), "path", "anc", include_self=False)
+        explode_prefixes(parts.select("part_id", "tbl_id", "path"), "path", "anc", include_self=False, root="")
         .join(table_paths, "anc")
         .where(F.col("owner") != F.col("tbl_id"))
         .select("part_id")
@@ -142,6 +142,15 @@ def _partition_candidates(catalog: Catalog, root_uri: str, objs: DataFrame | Non
     )
 
 
+def cleanup_candidates(catalog: Catalog, root_uri: str) -> DataFrame:
+    """Tables and partitions that may be planned once their location has expired.
+
+    Columns: kind, dbname, tbl_name, part_name, location and path (on the cluster ``root_uri``).
+    """
+    objs = materialize(_objects(catalog, root_uri))
+    return _table_candidates(catalog, root_uri, objs).unionByName(_partition_candidates(catalog, root_uri, objs))
+
+
 def catalog_cleanup_plan(
     inventory: DataFrame,
     catalog: Catalog,
@@ -156,10 +165,7 @@ def catalog_cleanup_plan(
     and joined once, whichever kinds the caller keeps afterwards.
     """
     expired = expired if expired is not None else expired_directories(inventory, policy)
-    objs = materialize(_objects(catalog, policy.root_uri))
-    cands = _table_candidates(catalog, policy.root_uri, objs).unionByName(
-        _partition_candidates(catalog, policy.root_uri, objs)
-    )
+    cands = cleanup_candidates(catalog, policy.root_uri)
     planned = cands.join(expired.select(F.col("dir").alias("path"), "file_count", "bytes", "last_access"), "path")
     return _excluded(policy, exclusions, planned).select(
         "kind", "dbname", "tbl_name", "part_name", "location", "file_count", "bytes", "last_access"
@@ -375,7 +381,7 @@ def nested_target_reduction(plan: DataFrame, root_uri: str = "hdfs://cluster") -
     ).where(F.col("path").isNotNull()).distinct()
     paths = items.select(F.col("path").alias("anc")).distinct()
     nested = (
-        explode_prefixes(items.select("path"), "path", "anc", include_self=False)
+        explode_prefixes(items.select("path"), "path", "anc", include_self=False, root="")
         .join(paths, "anc", "left_semi")
         .select("path")
         .distinct()
