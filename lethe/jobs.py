@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lethe.operators import catalog as cat
 from lethe.operators import directories as dirs
 from lethe.operators import files, outcomes, reports
+from lethe.plans import backtest
 from lethe.plans import options as opts
 from lethe.plans import retention as plans
 from lethe.policy import RetentionPolicy, policy_from_options
@@ -382,6 +383,12 @@ def access_recording_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inv.access_recording_check(read_table(spark, tables_dir, "fsimage_dumps"))
 
 
+def retention_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What retention periods of 3 to 90 days would have trashed a day earlier, and what of it was used since."""
+    policy = DAILY_POLICY.with_options(as_of=AS_OF - timedelta(days=1))
+    return backtest.retention_backtest(read_table(spark, tables_dir, "fsimage_dumps"), policy)
+
+
 # Outcome log ----------------------------------------------------------------------------------
 
 
@@ -405,6 +412,12 @@ def trash_purge_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return outcomes.trash_purge_plan(read_table(spark, tables_dir, "cleanup_outcomes"), AS_OF, timedelta(minutes=360))
 
 
+def purge_audit_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where the folders in the trash and the log of trashed and purged data disagree."""
+    listing = read_table(spark, tables_dir, "trash_listing")
+    return outcomes.purge_audit_reconcile(listing, read_table(spark, tables_dir, "cleanup_outcomes"))
+
+
 def metastore_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The six catalog tables copied into the lethe_catalog_copy namespace, with row counts."""
     tables = {name: read_table(spark, tables_dir, name) for name in CATALOG_TABLES}

@@ -489,3 +489,43 @@ checked AS (
 )
 SELECT * FROM checked WHERE problem IS NOT NULL
 """
+
+_TRASH_FOLDER = "'/user/hdfs/.Trash/' || split_part(path, '/', 5)"
+
+PURGE_AUDIT_RECONCILE_SQL = f"""
+WITH log AS (
+  SELECT DISTINCT action, status,
+         rtrim(regexp_replace(target, '/+', '/', 'g'), '/') AS target,
+         rtrim(regexp_replace(destination, '/+', '/', 'g'), '/') AS destination
+  FROM cleanup_outcomes
+), items AS (
+  SELECT DISTINCT destination AS path FROM log
+  WHERE action = 'trash' AND status IN ('succeeded', 'already_done') AND starts_with(destination, '/user/hdfs/.Trash/')
+    AND destination NOT IN (SELECT target FROM log WHERE action = 'restore' AND status = 'succeeded' AND target IS NOT NULL)
+), found AS (
+  SELECT rtrim(regexp_replace(path, '/+', '/', 'g'), '/') AS path, is_dir, size FROM trash_listing
+  WHERE starts_with(regexp_replace(path, '/+', '/', 'g'), '/user/hdfs/.Trash/')
+), above AS (
+  SELECT DISTINCT path, unnest([array_to_string(string_split(path, '/')[1:i], '/') FOR i IN range(5, len(string_split(path, '/')) + 1)]) AS top
+  FROM found WHERE NOT is_dir
+), covered AS (SELECT DISTINCT a.path FROM above a JOIN items i ON i.path = a.top),
+purged AS (
+  SELECT DISTINCT target AS path FROM log
+  WHERE action = 'purge' AND status = 'succeeded' AND regexp_full_match(target, '/user/hdfs/[.]Trash/[^/]+')
+), logged AS (
+  SELECT {_TRASH_FOLDER} AS folder, count(*) AS logged_items,
+         count(*) FILTER (WHERE path NOT IN (SELECT path FROM found)) AS missing_items
+  FROM items GROUP BY 1
+), held AS (
+  SELECT {_TRASH_FOLDER} AS folder, count(*) AS listed, CAST(coalesce(sum(size), 0) AS BIGINT) AS bytes,
+         count(*) FILTER (WHERE NOT is_dir AND path NOT IN (SELECT path FROM covered)) AS unlogged_files
+  FROM found GROUP BY 1
+), folders AS (SELECT path AS folder FROM purged UNION SELECT folder FROM logged UNION SELECT folder FROM held),
+rows AS (
+  SELECT folder, folder IN (SELECT path FROM purged) AS purged, coalesce(logged_items, 0) AS logged_items,
+         coalesce(missing_items, 0) AS missing_items, coalesce(listed, 0) AS listed, coalesce(bytes, 0) AS bytes,
+         coalesce(unlogged_files, 0) AS unlogged_files
+  FROM folders LEFT JOIN logged USING (folder) LEFT JOIN held USING (folder)
+)
+SELECT *, CASE WHEN purged THEN listed = 0 ELSE missing_items = 0 AND unlogged_files = 0 END AS agrees FROM rows
+"""

@@ -7,6 +7,7 @@ suite compares each job with its statement.
 from __future__ import annotations
 
 from lethe.operators.sql import CLAUSE_EXPR, TABLES_CTE, eligible, expired_dirs_cte, known, partition_pairs_cte
+from lethe.sources.sql import COMPLETE_CTE, PARSED_LINES_CTE
 
 ROOT = "hdfs://cluster"
 
@@ -210,3 +211,24 @@ SELECT owner, CAST(sum(files) AS BIGINT) AS files, CAST(sum(file_bytes) AS BIGIN
        CAST(sum(object_bytes) AS BIGINT) AS object_bytes
 FROM items GROUP BY owner
 """
+
+RETENTION_BACKTEST_SQL = f"""
+WITH {PARSED_LINES_CTE}, {COMPLETE_CTE}, good AS (
+  SELECT r.r, s.*, row_number() OVER (PARTITION BY r.r, path ORDER BY line_no DESC) AS back
+  FROM scanned s JOIN ranked r ON r.dump_file = s.dump_file WHERE s.status = 'ok'
+), old AS (
+  SELECT * FROM good WHERE r = 2 AND back = 1 AND replication > 0
+    AND least(accesstime, modificationtime) >= TIMESTAMP '1970-01-02'
+    AND position('/.Trash/' IN path || '/') = 0 AND NOT suffix(path, '.jar') AND NOT suffix(path, '.xml')
+), judged AS (
+  SELECT old.path, old.filesize, greatest(old.accesstime, old.modificationtime) AS used,
+         coalesce(new.accesstime > old.accesstime OR new.modificationtime > old.modificationtime, false) AS needed
+  FROM old LEFT JOIN (SELECT * FROM good WHERE r = 1 AND back = 1) new ON new.path = old.path
+), periods AS (SELECT unnest([3, 7, 14, 30, 90]) AS expire_days)
+SELECT expire_days, count(path) AS planned_files, CAST(coalesce(sum(filesize), 0) AS BIGINT) AS planned_bytes,
+       count(path) FILTER (WHERE needed) AS needed_files,
+       CAST(coalesce(sum(filesize) FILTER (WHERE needed), 0) AS BIGINT) AS needed_bytes,
+       CASE WHEN count(path) > 0 THEN count(path) FILTER (WHERE needed) / count(path) END AS needed_share
+FROM periods LEFT JOIN judged ON used < TIMESTAMP '2026-11-30' - to_days(expire_days)
+GROUP BY expire_days
+"""

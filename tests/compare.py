@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "fsimage fsimage_dumps hms_dbs hms_tbls hms_sds hms_partition_keys hms_partitions "
-    "hms_partition_key_vals avoid_table_lines clean_options cleanup_outcomes small_files"
+    "hms_partition_key_vals avoid_table_lines clean_options cleanup_outcomes small_files trash_listing"
 ).split()
 
 
