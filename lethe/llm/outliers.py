@@ -45,13 +45,17 @@ def _distance(rows: DataFrame, estimates: DataFrame, values: list[str]) -> DataF
 
 
 def robust_distances(rows: DataFrame, values: list[str], floor: float) -> DataFrame:
-    """Add ``distance`` to rows with a ``group`` (never null) and numeric ``values`` (never null)."""
+    """Add ``distance`` to rows with a ``group`` (never null) and numeric ``values`` (never null).
+
+    Figures of the groups are stored before they are joined: their size is then
+    known, and rows aren't shuffled by group to meet a few of them.
+    """
     spread = rows.groupBy("group").agg(*[F.percentile_approx(v, F.lit(0.5), F.lit(1000)).alias(f"mid_{i}") for i, v in enumerate(values)])
-    away = rows.join(spread, "group")
+    away = rows.join(store(spread, "medians"), "group")
     start = sum(((F.col(v) - F.col(f"mid_{i}")) ** 2 for i, v in enumerate(values)), F.lit(0.0))
     near = away.select(*rows.columns, start.alias("distance"))
     for _ in range(STEPS):
         reach = near.groupBy("group").agg(F.percentile_approx("distance", F.lit(CORE), F.lit(1000)).alias("reach"))
-        core = near.join(reach, "group").where("distance <= reach")
+        core = near.join(store(reach, "reach"), "group").where("distance <= reach")
         near = _distance(rows, store(_estimate(core, values, floor), "estimates"), values)
     return near

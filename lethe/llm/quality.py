@@ -92,7 +92,7 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
         ),
         "statistics",
     )
-    sizes = counts.where("not base_failed").groupBy("place").agg(F.count("*").alias("size"))
+    sizes = store(counts.where("not base_failed").groupBy("place").agg(F.count("*").alias("size")), "group-sizes")
     grouped = counts.where("not base_failed").join(sizes, "place").withColumn("group", F.when(F.col("size") < MIN_GROUP, F.col("wide")).otherwise(F.col("place")))
     judged = robust_distances(grouped.drop("size"), FEATURES, FLOOR)
     failed = counts.where("base_failed").withColumns({"group": F.lit(None).cast("string"), "distance": F.lit(None).cast("double")})
