@@ -89,6 +89,43 @@ def test_later_repeats_of_passages_go(spark):
     assert found == expected
 
 
+def repeats_by_hand(docs, least):
+    """The words left of each document, in order of keys, when every window is compared with all earlier ones."""
+    seen, left = {}, {}
+    for key, text in sorted(docs):
+        found = text.split()
+        gone = set()
+        for i in range(len(found) - least + 1):
+            first = seen.setdefault(tuple(found[i : i + least]), (key, i))
+            if first[0] != key or i >= first[1] + least:
+                gone.update(range(i, i + least))
+        left[key] = [w for i, w in enumerate(found) if i not in gone]
+    return left
+
+
+def test_passages_inside_lines_go(spark):
+    run = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    a, b = run("a", 60), run("b", 49)
+    docs = [(1, f"start {a} end"), (2, f"one\n\nmy {a} own\x00\nlast"), (3, f"{a} tail\n{b}"), (4, f"x {b} y"), (5, a.replace(" a30 ", "\n a30\t") + "\nz")]
+    found = dict(drop_repeated_lines(spark.createDataFrame(docs, DOCS)).collect())
+    assert found == dict(docs) | {2: "one\n\nmy own\x00\nlast", 3: f"tail\n{b}", 5: "z"}
+
+
+def test_repeated_passages_equal_a_comparison_of_all_windows(spark):
+    rng = random.Random(5)
+    shared = [words(rng, n) for n in (49, 50, 51, 70, 95, 400)]
+    docs = []
+    for key in range(150):
+        text = []
+        for _ in range(rng.randrange(5)):
+            part = rng.choice(shared)
+            low = rng.randrange(len(part) // 2) if rng.random() < 0.5 else 0
+            text += words(rng, rng.randrange(30)) + part[low : low + rng.randint(40, 400)]
+        docs.append((key, "".join(w + rng.choice("    \n") for w in text)))
+    found = drop_repeated_lines(spark.createDataFrame(docs, DOCS)).collect()
+    assert {r["doc_id"]: r["text"].split() for r in found} == repeats_by_hand(docs, 50)
+
+
 def test_repeated_lines_of_odd_rows(odd_docs, no_docs):
     found = drop_repeated_lines(odd_docs)
     assert found.columns == odd_docs.columns
