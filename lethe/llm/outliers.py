@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from lethe.llm.tables import store
 
-CORE = 0.75
+# Up to about this share of a group can be junk without passing for its core.
+CORE = 0.5
 STEPS = 4
 
 

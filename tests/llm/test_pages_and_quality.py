@@ -39,6 +39,14 @@ def test_outliers_of_each_group_go_and_clean_text_stays(spark):
     assert kept == set(range(900))
 
 
+def test_outliers_go_where_they_are_two_fifths_of_a_group(spark):
+    rng = random.Random(6)
+    text = lambda: " ".join("".join(rng.choice("aeinrst") for _ in range(rng.randint(2, 9))) for _ in range(rng.randint(30, 300)))
+    docs = [(i, text(), "en", "s") for i in range(600)] + [(1000 + i, text().upper().replace(" ", "!! "), "en", "s") for i in range(400)]
+    kept = {r["doc_id"] for r in keep_good_documents(spark.createDataFrame(docs, "doc_id long, text string, lang string, source string")).collect()}
+    assert kept == set(range(600))
+
+
 RULES = [Rule("org", "/", "allow"), Rule("bad.org", "/x", "block"), Rule("com", "/spam/", "block"), Rule("com", "/news/", "allow")]
 
 
