@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lethe.llm import bpe, line_runs, near_duplicates, packing, quality, syncmers, token_counts, token_files, url_filter, web_archives
+from lethe.llm import bpe, fill_middle, line_runs, near_duplicates, packing, quality, simhash, syncmers, token_counts, token_files, url_filter, web_archives
 from lethe.llm.neighbours import map_with_next
 from lethe.llm.tables import new_folder
 
@@ -107,3 +107,15 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of a copy whose last quarter comes from the next document."""
     columns = "n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     return map_with_next(_table(spark, folder, "documents"), _compare_edit, columns)
+
+
+def fill_in_middle_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document was rearranged for fill-in-the-middle training, and digests of the result and of the text restored from it."""
+    found = fill_middle.fill_in_middle(_table(spark, folder, "documents"))
+    restored = fill_middle.restored_text("output", "form")
+    return found.withColumns({"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored, 256)}).drop("output")
+
+
+def simhash_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the group of near-duplicates it belongs to."""
+    return simhash.simhash_groups(_table(spark, folder, "documents"))
