@@ -20,6 +20,7 @@ from lethe.operators import directories as dirs
 from lethe.operators import files, outcomes, reports
 from lethe.plans import backtest
 from lethe.plans import options as opts
+from lethe.plans import recheck
 from lethe.plans import retention as plans
 from lethe.policy import RetentionPolicy, policy_from_options
 from lethe.actions.moves import save_plan
@@ -238,6 +239,12 @@ def partition_cleanup_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plans.partition_cleanup_plan(read_inventory(spark, tables_dir), read_catalog(spark, tables_dir), DAILY_POLICY)
 
 
+def catalog_plan_recheck(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yesterday's planned tables and partitions, and whether anybody has used them since."""
+    policy = DAILY_POLICY.with_options(as_of=AS_OF - timedelta(days=1))
+    return recheck.catalog_plan_recheck(read_table(spark, tables_dir, "fsimage_dumps"), read_catalog(spark, tables_dir), policy)
+
+
 def combined_cleanup_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """File, table and partition plans in one reviewable shape, saved before anything changes."""
     plan = plans.combined_cleanup_plan(read_inventory(spark, tables_dir), read_catalog(spark, tables_dir), DAILY_POLICY)

@@ -47,6 +47,12 @@ def work_dir(spark: SparkSession) -> str:
     return current.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in any store that Spark reaches."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Names of the folders in ``parent`` whose writing job ended, sorted; none if ``parent`` is missing."""
     path = spark._jvm.org.apache.hadoop.fs.Path(parent)
