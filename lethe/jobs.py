@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lethe.operators import catalog as cat
 from lethe.operators import directories as dirs
 from lethe.operators import files, outcomes, reports
-from lethe.plans import backtest
+from lethe.plans import backtest, expiry_changes
 from lethe.plans import options as opts
 from lethe.plans import recheck
 from lethe.plans import retention as plans
@@ -385,6 +385,11 @@ def snapshot_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inv.snapshot_diff(read_table(spark, tables_dir, "fsimage_dumps"))
 
 
+def expired_directory_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which directories newly expired, are in use again or went, from each dump to the next."""
+    return expiry_changes.expired_directory_changes(spark, read_table(spark, tables_dir, "fsimage_dumps"), DAILY_POLICY, _scratch(spark, "expiry"))
+
+
 def access_recording_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether successive dumps show that reads are recorded, per top-level tree."""
     return inv.access_recording_check(read_table(spark, tables_dir, "fsimage_dumps"))
