@@ -9,11 +9,16 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from functools import reduce
+from itertools import groupby
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TRASH_SEGMENT = ".Trash"
+# Path prefixes that are compared one by one.
+FEW_PREFIXES = 10
 
 
 def _col(c: Column | str) -> Column:
@@ -48,12 +53,32 @@ def under(path: Column | str, prefix: str) -> Column:
 
 
 def under_any(path: Column | str, prefixes: Iterable[str]) -> Column | None:
-    """OR of :func:`under` over ``prefixes``; ``None`` when there are none."""
-    cond = None
-    for p in prefixes:
-        term = under(path, p)
-        cond = term if cond is None else (cond | term)
-    return cond
+    """Whether :func:`under` holds for one of ``prefixes``; ``None`` when there are none.
+
+    A few prefixes are compared one by one, which the Parquet scan can do by
+    itself. Of many, those of one depth make a set, in which the beginning of
+    the path of that depth is looked up, so ten thousand cost about as much as ten.
+    """
+    prefixes = sorted(set(prefixes))
+    if len(prefixes) <= FEW_PREFIXES:
+        terms = [under(path, p) for p in prefixes]
+    else:
+        by_depth = groupby(sorted(prefixes, key=_depth), key=_depth)
+        terms = [_begins_with_one_of(path, depth, list(same)) for depth, same in by_depth]
+    return reduce(or_, terms) if terms else None
+
+
+def _begins_with_one_of(path: Column | str, depth: int, names: list[str]) -> Column:
+    """Whether the first ``depth`` segments of ``path`` are one of ``names``."""
+    if not isinstance(path, str):
+        return F.substring_index(path, "/", depth + 1).isin(names)
+    # One text instead of a call for each name, which would take a millisecond each.
+    quoted = ", ".join("'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'" for name in names)
+    return F.expr(f"substring_index(`{path}`, '/', {depth + 1}) IN ({quoted})")
+
+
+def _depth(path: str) -> int:
+    return path.count("/")
 
 
 def has_segment(path: Column | str, segment: str) -> Column:

@@ -106,7 +106,7 @@ class RetentionPolicy:
         name = base_name(p)
         for pre in self.avoid_prefixes:
             cond = cond | name.startswith(pre)
-        avoid = under_any(p, self.avoid_paths)
+        avoid = under_any(path, self.avoid_paths)
         if avoid is not None:
             cond = cond | avoid
         if self.protect_trash:
@@ -115,8 +115,7 @@ class RetentionPolicy:
 
     def targeted(self, path: Column | str = "path") -> Column:
         """True for paths under a target, or for every path when no target is given."""
-        p = F.col(path) if isinstance(path, str) else path
-        cond = under_any(p, self.target_paths)
+        cond = under_any(path, self.target_paths)
         return F.lit(True) if cond is None else cond
 
     def old_text(self, accesstime: str = "accesstime", modificationtime: str = "modificationtime") -> Column:
