@@ -13,8 +13,6 @@ SYMBOL = r"[#*$%&|<>]"
 WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED = 0.30
-# Groups with fewer rows than this are judged with all sources of their language.
-MIN_GROUP = 200
 # Squared distance beyond which a document is an outlier. Each feature is scaled so that
 # clean text stays within a few units of variance FLOOR, whatever its group.
 FLOOR = 0.0025
@@ -69,9 +67,10 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
 
     ``base_failed``: fewer than 20 words, or over 30 % of them repeated. The
     others are compared with documents of their language and source (nulls are
-    a group of their own; sources with few documents share one group per
-    language) and rejected when their transformed counts lie too far from the
-    group's robust centre. Rows that share a key are judged one by one.
+    a group of their own) and rejected when their transformed counts lie too far
+    from the group's robust centre. The fewer documents a source has, the more
+    its language counts in that, and the fewer a language has, the more the
+    whole corpus. Rows that share a key are judged one by one.
     """
     group = F.struct(F.col(language).alias("language"), F.col(source).alias("source"))
     counts = text_statistics(docs.withColumn("_key", F.struct(F.col(key).alias("key"), group.alias("place"))), "_key", text)
@@ -92,10 +91,9 @@ def judge_quality(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
         ),
         "statistics",
     )
-    sizes = store(counts.where("not base_failed").groupBy("place").agg(F.count("*").alias("size")), "group-sizes")
-    grouped = counts.where("not base_failed").join(sizes, "place").withColumn("group", F.when(F.col("size") < MIN_GROUP, F.col("wide")).otherwise(F.col("place")))
-    judged = robust_distances(grouped.drop("size"), FEATURES, FLOOR)
-    failed = counts.where("base_failed").withColumns({"group": F.lit(None).cast("string"), "distance": F.lit(None).cast("double")})
+    good = counts.where("not base_failed").withColumn("corpus", F.lit("all"))
+    judged = robust_distances(good, ["corpus", "wide", "place"], FEATURES, FLOOR)
+    failed = counts.where("base_failed").withColumns({"corpus": F.lit("all"), "distance": F.lit(None).cast("double")})
     both = judged.unionByName(failed)
     kept = ~F.col("base_failed") & (F.col("distance") <= MAX_DISTANCE)
     return both.select(F.col("key").alias(key), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance", F.coalesce(kept, F.lit(False)).alias("kept"), *FEATURES)

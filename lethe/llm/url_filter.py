@@ -50,6 +50,15 @@ def longest_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return F.array_max(F.array(*fits)) if fits else F.lit(None).cast("struct<length:int,text:string,verdict:string>")
 
 
+def _suffix() -> Column:
+    return F.substring_index("host", ".", -1)
+
+
+def _section() -> Column:
+    """The first segment of the path."""
+    return F.regexp_extract("path", "^/([^/]*)", 1)
+
+
 def _features(rows: DataFrame) -> DataFrame:
     """Lexical features of ``url``, ``host`` and ``path``."""
     url = F.coalesce("url", F.lit(""))
@@ -66,8 +75,8 @@ def _features(rows: DataFrame) -> DataFrame:
             "entropy": F.aggregate(shares, F.lit(0.0), lambda s, p: s - F.when(p > 0, p * F.log2(p)).otherwise(0.0)),
             "parameters": count(F.regexp_extract(url, r"\?([^#]*)", 1), "[^&]+"),
             "hyphens": count(F.col("host"), "-"),
-            "suffix": F.substring_index("host", ".", -1),
-            "section": F.regexp_extract("path", "^/([^/]*)", 1),
+            "suffix": _suffix(),
+            "section": _section(),
         }
     )
 
@@ -97,15 +106,19 @@ def fit_url_model(labelled: DataFrame) -> UrlModel:
     """Fit on rows of ``url``, ``host``, ``path`` and ``label`` (1.0: blocked).
 
     Without labels nothing is blocked; with labels of one kind all URLs get it.
+    Suffixes and first path segments are rated over all rows; the trees are
+    fitted on ``MAX_LABELLED`` distinct URLs at most.
     """
-    sample = store(_features(labelled.orderBy(F.xxhash64("url"), "url").limit(MAX_LABELLED)), "labelled-urls")
-    kinds, mean = sample.agg(F.count_distinct("label"), F.avg("label")).first()
+    kinds, mean = labelled.agg(F.count_distinct("label"), F.avg("label")).first()
     if kinds < 2:
         return UrlModel(None, None, None, mean or 0.0)
+    parts = labelled.select("label", _suffix().alias("suffix"), _section().alias("section"))
     # Rare values stay near the overall share.
-    rate = lambda by: sample.groupBy(by).agg(((F.sum("label") + 5 * mean) / (F.count("*") + 5)).alias(f"{by}_rate"))
+    rate = lambda by: parts.groupBy(by).agg(((F.sum("label") + 5 * mean) / (F.count("*") + 5)).alias(f"{by}_rate"))
     model = UrlModel(None, store(rate("suffix"), "suffixes"), store(rate("section"), "sections"), mean)
-    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, labelCol="label", featuresCol="features").fit(model._vectors(sample).coalesce(4))
+    sample = labelled.select("url", "host", "path", "label").distinct().orderBy(F.xxhash64("url"), "url", "label").limit(MAX_LABELLED)
+    vectors = model._vectors(_features(store(sample, "labelled-urls")))
+    trees = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=1, labelCol="label", featuresCol="features").fit(vectors.coalesce(4))
     return UrlModel(trees, model.suffixes, model.sections, mean)
 
 
@@ -120,11 +133,12 @@ def filter_urls(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFr
     row = free_name(pages, "page_url")
     host, path = host_and_path(F.col(row))
     added = pages.withColumn(row, F.col(url)).withColumns({"host": host, "path": path})
-    ruled = added.withColumn("_rule", longest_rule(F.col("host"), F.col("path"), rules))
-    known = ruled.where("_rule is not null").select(F.col(row).alias("url"), "host", "path", (F.col("_rule.verdict") == "block").cast("double").alias("label"))
+    fit = free_name(added, "fitting_rule")
+    ruled = added.withColumn(fit, longest_rule(F.col("host"), F.col("path"), rules))
+    known = ruled.where(F.col(fit).isNotNull()).select(F.col(row).alias("url"), "host", "path", (F.col(f"{fit}.verdict") == "block").cast("double").alias("label"))
     model = fit_url_model(known)
     whole = F.struct(*[F.col(f"`{c}`") for c in ruled.columns]).alias("_page")
     judged = model.blocked_urls(ruled.select(F.col(row).alias("url"), "host", "path", whole))
     by_trees = F.when(F.col("blocked"), F.lit("block")).otherwise(F.lit("allow"))
     names = [c for c in added.columns if c not in (row, "rule", "verdict")]
-    return judged.select(*[F.col(f"_page.`{c}`") for c in names], F.col("_page._rule.text").alias("rule"), F.coalesce(F.col("_page._rule.verdict"), by_trees).alias("verdict"))
+    return judged.select(*[F.col(f"_page.`{c}`") for c in names], F.col(f"_page.{fit}.text").alias("rule"), F.coalesce(F.col(f"_page.{fit}.verdict"), by_trees).alias("verdict"))

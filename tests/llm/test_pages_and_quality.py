@@ -8,7 +8,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from lethe.llm.quality import judge_quality, keep_good_documents
+from lethe.llm.quality import judge_quality, keep_good_documents, text_statistics
 from lethe.llm.url_filter import Rule, filter_urls, fit_url_model, host_and_path
 from lethe.llm.web_archives import normalise_archives, plan_records, read_records, split_members, write_archives
 
@@ -47,12 +47,39 @@ def test_outliers_go_where_they_are_two_fifths_of_a_group(spark):
     assert kept == set(range(600))
 
 
+@pytest.mark.parametrize("n", [199, 200])
+def test_the_size_of_a_source_makes_no_sudden_difference(spark, n):
+    """One source shouts in every document, beside three that never do."""
+    rng = random.Random(8)
+    text = lambda: " ".join("".join(rng.choice("aeinrst") for _ in range(rng.randint(2, 9))) for _ in range(rng.randint(60, 100)))
+    docs = [(i, text(), "en", f"s{i % 3}") for i in range(600)] + [(1000 + i, text().upper().replace(" ", "!! "), "en", "loud") for i in range(n)]
+    kept = {r["doc_id"] for r in keep_good_documents(spark.createDataFrame(docs, "doc_id long, text string, lang string, source string")).collect()}
+    assert kept == set(range(600))
+
+
+def test_counts_equal_plain_python(spark):
+    rng = random.Random(12)
+    part = lambda: rng.choice(["a", "b", "c d", "#$", "é!", "\n", "\n", " \t", "a b c d e f g h", "<x>", "🙂"])
+    texts = [rng.choice([" ", "", "\x0b"]).join(part() for _ in range(rng.randint(0, 60))) for _ in range(150)]
+    expected = []
+    for i, t in enumerate(texts):
+        words = t.encode().split()
+        windows = [tuple(words[k : k + 8]) for k in range(len(words) - 7)]
+        repeated = {j for k, w in enumerate(windows) if windows.count(w) > 1 for j in range(k, k + 8)}
+        lines = [line for line in t.split("\n") if line.encode().split()]
+        expected.append((i, len(words), sum(len(w.decode()) for w in words), sum(t.count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)), len(repeated)))
+    found = text_statistics(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert sorted(tuple(r) for r in found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words").collect()) == expected
+
+
 RULES = [Rule("org", "/", "allow"), Rule("bad.org", "/x", "block"), Rule("com", "/spam/", "block"), Rule("com", "/news/", "allow")]
 
 
 def test_rules_hosts_and_paths(spark):
     urls = ["http://A.Bad.ORG/xy?q", "https://bad.org/y", "http://notbad.org/x", "http://bad.org", "x.org/x", None, "s://b.com/spam/1#f", "http://É.com:80/a/b"]
-    found = filter_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), RULES).orderBy("page_id").collect()
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumns({"_rule": F.lit("extra"), "fitting_rule": F.lit("extra")})
+    found = filter_urls(pages, RULES).orderBy("page_id").collect()
+    assert {(r["_rule"], r["fitting_rule"]) for r in found} == {("extra", "extra")}
     assert [(r["host"], r["path"], r["rule"]) for r in found] == [
         ("a.bad.org", "/xy", "bad.org/x"),
         ("bad.org", "/y", "org/"),
