@@ -35,9 +35,14 @@ def text_of(dt: datetime) -> str:
 
 
 def retention_cutoff(as_of: datetime, expire_days: int) -> datetime:
-    """``as_of`` minus ``expire_days`` calendar days, truncated to the minute (UTC)."""
-    cut = utc(as_of) - timedelta(days=expire_days)
-    return cut.replace(second=0, microsecond=0)
+    """``as_of`` minus ``expire_days`` calendar days, truncated to the minute (UTC).
+
+    A period that reaches back beyond the first known time ends there, so
+    that nothing is older, however long it is.
+    """
+    most = (utc(as_of) - KNOWN_TIME_FLOOR).days + 1
+    cut = utc(as_of) - timedelta(days=min(expire_days, most))
+    return max(cut, KNOWN_TIME_FLOOR).replace(second=0, microsecond=0)
 
 
 def parse_dump_time(text: Column | str) -> Column:

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lethe.session import path_exists
 from lethe.sources.inventory import DUMP_NAME_REGEX, INVENTORY_COLUMNS, parse_dump_lines
 
 DUMP_LINE_SCHEMA = "dump_file string, line_no bigint, line string"
@@ -83,10 +84,9 @@ def _process_batch(spark: SparkSession, store: DumpStore):
 
 def current_dump(spark: SparkSession, store: DumpStore) -> str | None:
     """The newest complete dump recorded so far, if any."""
-    try:
-        rows = spark.read.parquet(store.current).select("dump_file").distinct().collect()
-    except Exception:
+    if not path_exists(spark, f"{store.current}/_SUCCESS"):
         return None
+    rows = spark.read.parquet(store.current).select("dump_file").distinct().collect()
     names = [r["dump_file"] for r in rows]
     return max(names, key=lambda n: int(n[len("fsimage_"):])) if names else None
 

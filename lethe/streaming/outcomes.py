@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lethe.operators.outcomes import outcome_summary
+from lethe.session import path_exists
 
 OUTCOME_COLUMNS = (
     "run_id",
@@ -50,11 +51,10 @@ def _process_batch(spark: SparkSession, store: OutcomeStore):
             runs = [r["run_id"] for r in rows.select("run_id").distinct().collect()]
             if not runs:
                 return
-            try:
+            fresh = rows
+            if path_exists(spark, f"{store.rows}/_SUCCESS"):
                 stored = spark.read.parquet(store.rows).where(F.col("run_id").isin(runs)).select("row_id")
                 fresh = rows.join(stored, "row_id", "left_anti")
-            except Exception:
-                fresh = rows
             fresh.write.mode("append").partitionBy("run_id").parquet(store.rows)
             affected = spark.read.parquet(store.rows).where(F.col("run_id").isin(runs))
             counts = outcome_summary(affected.drop("row_id").select(*OUTCOME_COLUMNS))

@@ -40,3 +40,10 @@ def test_ten_thousand_rules_are_a_plain_filter(spark):
     plan = files.where(policy.eligible())._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Join" not in plan
     assert file_cleanup_plan(files, policy).count() == 15_000
+
+
+def test_a_period_longer_than_all_time_plans_nothing(spark):
+    files = spark.createDataFrame([("/a", 2, t, t) for t in (OLD, "1970-01-02 00:00", "1970-01-01 08:00")], "path string, replication int, modificationtime string, accesstime string")
+    for days, planned in ((3, 2), (20_000, 1), (1_000_000, 0), (10**12, 0)):
+        policy = RetentionPolicy(as_of=datetime(2026, 12, 1, tzinfo=timezone.utc), expire_days=days)
+        assert files.where(policy.eligible()).count() == planned
