@@ -192,8 +192,8 @@ def orphan_directories(inventory: DataFrame, catalog: Catalog, warehouse_root: s
     )
     cand = cand.join(under_claim, "dir", "left_anti")
     parents = cand.select(F.col("dir").alias("parent"))
-    top = cand.join(parents, parent_dir("dir") == F.col("parent"), "left_anti")
-    stats = _rollup_stats(inventory)
+    top = materialize(cand.join(parents, parent_dir("dir") == F.col("parent"), "left_anti"))
+    stats = _rollup_stats(inventory, top)
     return top.join(stats, "dir", "left").select(
         "dir",
         F.coalesce("file_count", F.lit(0)).cast("bigint").alias("file_count"),
@@ -202,23 +202,19 @@ def orphan_directories(inventory: DataFrame, catalog: Catalog, warehouse_root: s
     )
 
 
-def _rollup_stats(inventory: DataFrame) -> DataFrame:
-    """file_count, bytes, last_access (any access text) and last known access, last_modified per directory."""
+def _rollup_stats(inventory: DataFrame, among: DataFrame) -> DataFrame:
+    """file_count, bytes and last_access (any access text) of each directory ``dir`` of ``among``."""
     files = file_identities(inventory, F.col("replication") > 0).select(
         parent_dir("path").alias("dir"),
         "filesize",
         "accesstime",
-        F.when(is_known_text("accesstime"), F.col("accesstime")).alias("known_access"),
-        "modificationtime",
     )
     by_dir = files.groupBy("dir").agg(
         F.count(F.lit(1)).alias("file_count"),
         F.sum("filesize").alias("bytes"),
         F.max("accesstime").alias("last_access"),
-        F.max("known_access").alias("known_access"),
-        F.max("modificationtime").alias("last_modified"),
     )
-    return rollup_to_ancestors(by_dir, ["file_count", "bytes"], ["last_access", "known_access", "last_modified"])
+    return rollup_to_ancestors(by_dir, ["file_count", "bytes"], ["last_access"], among=among)
 
 
 def catalog_usage(inventory: DataFrame, catalog: Catalog) -> DataFrame:
@@ -238,9 +234,8 @@ def catalog_usage(inventory: DataFrame, catalog: Catalog) -> DataFrame:
     )
     outer = materialize(objs.join(nested, ["tbl_id", "path"], "left_anti"))
     outer_paths = outer.select("path").distinct()
-    files = file_identities(inventory, F.col("replication") > 0).withColumn(
-        "known_access", F.when(is_known_text("accesstime"), F.col("accesstime"))
-    )
+    known_access = F.when(is_known_text("accesstime"), F.col("accesstime"))
+    files = file_identities(inventory, F.col("replication") > 0).withColumn("known_access", known_access)
     stat_cols = [
         F.count(F.lit(1)).alias("file_count"),
         F.sum("filesize").alias("bytes"),
@@ -259,7 +254,9 @@ def catalog_usage(inventory: DataFrame, catalog: Catalog) -> DataFrame:
             F.max("last_modified").alias("last_modified"),
         )
     )
-    exact = files.join(outer_paths, "path", "left_semi").groupBy("path").agg(*stat_cols)
+    # The few locations that are files themselves are picked out before repeats are looked for.
+    single = file_identities(inventory.join(outer_paths, "path", "left_semi"), F.col("replication") > 0)
+    exact = single.withColumn("known_access", known_access).groupBy("path").agg(*stat_cols)
     per_path = beneath.unionByName(exact)
     usage = outer.join(per_path, "path").groupBy("tbl_id").agg(
         F.sum("file_count").alias("file_count"),

@@ -46,28 +46,34 @@ def _counted_as_files(inventory: DataFrame) -> DataFrame:
     return file_identities(inventory, (rep > 0) | (rep.isNull() & (F.col("path") != HEADER_PATH)))
 
 
-def rollup_to_ancestors(by_dir: DataFrame, sums: list[str], maxes: list[str], include_root: bool = False) -> DataFrame:
+def rollup_to_ancestors(
+    by_dir: DataFrame, sums: list[str], maxes: list[str], include_root: bool = False, among: DataFrame | None = None
+) -> DataFrame:
     """Re-aggregate per-directory partial results onto every ancestor directory.
 
     ``by_dir`` has one row per directory ``dir`` holding files directly; the
     result has one row per directory (``dir``) with ``sums`` summed and
-    ``maxes`` maximised over everything beneath it at any depth. The
-    empty root is left out unless ``include_root`` adds '/' for every file.
+    ``maxes`` maximised over everything beneath it at any depth. The root is
+    left out unless ``include_root`` adds it as '/'. With ``among``, a table
+    of directories ``dir``, only those are rolled up: all others are dropped
+    before the second aggregation.
     """
-    exploded = explode_prefixes(by_dir.select("dir", *sums, *maxes), "dir", "anc").drop("dir")
-    if include_root:
-        exploded = exploded.unionByName(by_dir.select(F.lit("/").alias("anc"), *sums, *maxes))
+    root = "/" if include_root else None
+    exploded = explode_prefixes(by_dir.select("dir", *sums, *maxes), "dir", "anc", root=root).drop("dir")
+    if among is not None:
+        exploded = exploded.join(among.select(F.col("dir").alias("anc")), "anc", "left_semi")
     aggs = [F.sum(c).alias(c) for c in sums] + [F.max(c).alias(c) for c in maxes]
     return exploded.groupBy(F.col("anc").alias("dir")).agg(*aggs)
 
 
-def expired_directories(inventory: DataFrame, policy: RetentionPolicy) -> DataFrame:
+def expired_directories(inventory: DataFrame, policy: RetentionPolicy, among: DataFrame | None = None) -> DataFrame:
     """Directories whose every file, at any depth, is eligible for cleanup.
 
     Damaged rows and protected, fresh or unknown-time files block every
     ancestor; directory rows neither block nor count. Output: dir,
     hdfs_abs_path (the root URI + dir), file_count, bytes and last_access,
-    the greatest access time text beneath.
+    the greatest access time text beneath. With ``among``, a table of
+    directories ``dir``, only those are judged.
     """
     # Every file beneath an expired directory has a known access time, so the
     # newest read is aggregated as a timestamp (a hash aggregate, unlike a
@@ -84,7 +90,7 @@ def expired_directories(inventory: DataFrame, policy: RetentionPolicy) -> DataFr
         F.sum(F.when(F.col("eligible"), 0).otherwise(1)).alias("blocked"),
         F.max("last_access").alias("last_access"),
     )
-    rolled = rollup_to_ancestors(by_dir, ["file_count", "bytes", "blocked"], ["last_access"])
+    rolled = rollup_to_ancestors(by_dir, ["file_count", "bytes", "blocked"], ["last_access"], among=among)
     return rolled.where((F.col("blocked") == 0) & (F.col("file_count") > 0)).select(
         "dir",
         F.concat(F.lit(policy.root_uri.rstrip("/")), F.col("dir")).alias("hdfs_abs_path"),

@@ -151,6 +151,20 @@ def cleanup_candidates(catalog: Catalog, root_uri: str) -> DataFrame:
     return _table_candidates(catalog, root_uri, objs).unionByName(_partition_candidates(catalog, root_uri, objs))
 
 
+def _expired_candidates(
+    inventory: DataFrame, policy: RetentionPolicy, candidates: DataFrame, expired: DataFrame | None
+) -> DataFrame:
+    """Candidates whose path is an expired directory, with its figures.
+
+    Unless the caller has ``expired`` already, only the candidates' own
+    directories are rolled up.
+    """
+    if expired is None:
+        candidates = materialize(candidates)
+        expired = expired_directories(inventory, policy, among=candidates.select(F.col("path").alias("dir")))
+    return candidates.join(expired.select(F.col("dir").alias("path"), "file_count", "bytes", "last_access"), "path")
+
+
 def catalog_cleanup_plan(
     inventory: DataFrame,
     catalog: Catalog,
@@ -164,9 +178,7 @@ def catalog_cleanup_plan(
     last_access. The directory roll-up over the inventory is computed once
     and joined once, whichever kinds the caller keeps afterwards.
     """
-    expired = expired if expired is not None else expired_directories(inventory, policy)
-    cands = cleanup_candidates(catalog, policy.root_uri)
-    planned = cands.join(expired.select(F.col("dir").alias("path"), "file_count", "bytes", "last_access"), "path")
+    planned = _expired_candidates(inventory, policy, cleanup_candidates(catalog, policy.root_uri), expired)
     return _excluded(policy, exclusions, planned).select(
         "kind", "dbname", "tbl_name", "part_name", "location", "file_count", "bytes", "last_access"
     )
@@ -185,9 +197,7 @@ def table_cleanup_plan(
     must lie on the policy's cluster. A table is withheld when another table
     or partition location equals, contains or lies beneath its own.
     """
-    expired = expired if expired is not None else expired_directories(inventory, policy)
-    cands = _table_candidates(catalog, policy.root_uri)
-    planned = cands.join(expired.select(F.col("dir").alias("path"), "file_count", "bytes", "last_access"), "path")
+    planned = _expired_candidates(inventory, policy, _table_candidates(catalog, policy.root_uri), expired)
     return _excluded(policy, exclusions, planned).select(*TABLE_PLAN_COLUMNS)
 
 
@@ -204,9 +214,7 @@ def partition_cleanup_plan(
     location, or when it lies beneath the location of a table other than its
     own.
     """
-    expired = expired if expired is not None else expired_directories(inventory, policy)
-    cands = _partition_candidates(catalog, policy.root_uri)
-    planned = cands.join(expired.select(F.col("dir").alias("path"), "file_count", "bytes", "last_access"), "path")
+    planned = _expired_candidates(inventory, policy, _partition_candidates(catalog, policy.root_uri), expired)
     return _excluded(policy, exclusions, planned).select(
         "dbname", "tbl_name", "part_name", F.col("location").alias("part_location"), "file_count", "bytes", "last_access"
     )
