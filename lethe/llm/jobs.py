@@ -66,8 +66,9 @@ def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's training sequences of binary length, with a checksum of their ids."""
-    return pack(_table(spark, folder, "documents")).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    """Store every document's training sequences by their binary lengths and list those read back, with a checksum of their ids."""
+    stored = packing.write_sequences(pack(_table(spark, folder, "documents")), new_folder(spark, "sequences"))
+    return stored.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def pack(docs: DataFrame) -> DataFrame:

@@ -62,6 +62,10 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, context: i
     return packed.withColumn("sequence_id", F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))
 
 
-def write_sequences(packed: DataFrame, folder: str) -> None:
-    """Store packed sequences with one sub-folder per length, from which batches of equal length are read."""
+def write_sequences(packed: DataFrame, folder: str) -> DataFrame:
+    """Store packed sequences with one sub-folder per length, and return them as read back from there.
+
+    A batch of equal lengths is read by a filter on ``length``, which opens that sub-folder alone.
+    """
     packed.write.partitionBy("length").parquet(folder)
+    return packed.sparkSession.read.schema(packed.schema).parquet(folder).select(*packed.columns)

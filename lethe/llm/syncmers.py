@@ -4,7 +4,8 @@ Of all runs of ``LENGTH`` characters those are anchors whose smallest inner run
 of ``INNER`` characters stands at either end. Whether a run is an anchor
 depends on the run alone, so texts that share a passage share its anchors,
 wherever the passage stands. A fingerprint keeps the anchors with the smallest
-hashes, each with its position.
+hashes, and all with a hash below a fixed limit, each with its position. So it
+grows with the text, and small changes of long texts show.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from lethe.llm.word_hashes import mix, span_hashes
 from lethe.session import ship_package
 
 LENGTH, INNER, KEPT = 20, 10, 64
+# One anchor in 32 has a smaller hash, about one for every 180 characters.
+ALWAYS_KEPT = 1 << 27
 ANCHOR = np.dtype([("hash", "<u4"), ("at", "<u4")])
 
 
@@ -52,8 +55,9 @@ def anchors(text: str) -> np.ndarray:
 def fingerprint(text: str) -> str:
     """The anchors with the smallest distinct hashes (first position of each), as base64 text."""
     found = anchors(text)
-    _, first = np.unique(found["hash"], return_index=True)
-    return base64.b64encode(found[first[:KEPT]].tobytes()).decode()
+    hashes, first = np.unique(found["hash"], return_index=True)
+    kept = max(KEPT, int(np.searchsorted(hashes, ALWAYS_KEPT)))
+    return base64.b64encode(found[first[:kept]].tobytes()).decode()
 
 
 def likeness(a: str, b: str) -> float:
@@ -71,7 +75,7 @@ def likeness(a: str, b: str) -> float:
     both, i, j = np.intersect1d(x["hash"], y["hash"], assume_unique=True, return_indices=True)
     union = np.union1d(x["hash"], y["hash"])
     # Only the smallest hashes of the union are known for both texts.
-    size = min(len(union), KEPT)
+    size = max(min(len(union), KEPT), int(np.searchsorted(union, ALWAYS_KEPT)))
     seen = both <= union[size - 1]
     moved = x["at"][i[seen]].astype(np.int64) - y["at"][j[seen]]
     if not len(moved):

@@ -3,11 +3,14 @@
 import random
 import re
 
+import numpy as np
+
 from lethe.llm.components import connected_components
 from lethe.llm.line_runs import drop_repeated_lines
 from lethe.llm.near_duplicates import drop_near_duplicates, near_duplicates
 from lethe.llm.neighbours import map_with_next
-from lethe.llm.syncmers import fingerprint, fingerprints, likeness
+from lethe.llm.syncmers import INNER, LENGTH, anchors, fingerprint, fingerprints, likeness
+from lethe.llm.word_hashes import span_hashes
 from tests.llm.conftest import texts_of
 
 DOCS = "doc_id long, text string"
@@ -146,6 +149,27 @@ def test_likeness_follows_the_shared_part(spark, odd_docs, no_docs):
     assert fingerprints(odd_docs).count() == odd_docs.count() and fingerprints(no_docs).count() == 0
 
 
+def test_anchors_equal_a_search_run_by_run():
+    rng = random.Random(3)
+    code = lambda run: int(span_hashes(np.array([ord(c) for c in run], np.uint32), np.array([0]), np.array([len(run)]))[0])
+    for text in ["".join(rng.choice("ab é\n\U0001f600") for _ in range(n)) for n in (20, 21, 40, 300)] + ["a" * 50]:
+        expected = []
+        for at in range(len(text) - LENGTH + 1):
+            inner = [code(text[i : i + INNER]) for i in range(at, at + LENGTH - INNER + 1)]
+            if min(inner) in (inner[0], inner[-1]):
+                expected.append(at)
+        assert anchors(text)["at"].tolist() == expected
+
+
+def test_small_changes_of_long_texts_show():
+    rng = random.Random(4)
+    text = words(rng, 20_000)
+    for share in (0.01, 0.05):
+        n = int(len(text) * share)
+        changed = text[:9000] + words(rng, n) + text[9000 + n :]
+        assert 1 - 2 * share < likeness(fingerprint(" ".join(text)), fingerprint(" ".join(changed))) < 1 - share / 2
+
+
 def test_each_row_meets_the_next_one(odd_docs, no_docs):
     docs = sorted(texts_of(odd_docs), key=lambda d: (d[0] is not None, d[0]))
     found = map_with_next(odd_docs, lambda text, after: (len(text), after[:5]), "n long, after string").collect()

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from lethe.llm.bpe import encode_texts
-from lethe.llm.packing import binary_lengths, pack_documents
+from lethe.llm.packing import binary_lengths, pack_documents, write_sequences
 from lethe.llm.pair_merges import pair_merger
 from lethe.llm.range_coder import BLOCK, pack_ids, unpack_ids
 from lethe.llm.token_counts import count_tokens, tokenizer_version
@@ -78,6 +78,17 @@ def test_packed_pieces_hold_each_document_once(odd_docs, no_docs, tokenizers_dir
         pack_documents(odd_docs, path, 2, context=1000)
 
 
+def test_sequences_are_stored_by_length(odd_docs, no_docs, tokenizers_dir, scratch):
+    path = os.path.join(tokenizers_dir, "word_bpe_49k.json")
+    packed = pack_documents(odd_docs, path, end_id=2, context=256)
+    stored = write_sequences(packed, f"{scratch}/some")
+    assert stored.schema.names == packed.schema.names
+    assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, packed.collect()), key=str)
+    lengths = {int(name.split("=")[1]) for name in os.listdir(f"{scratch}/some") if "=" in name}
+    assert lengths == {r["length"] for r in packed.select("length").collect()}
+    assert write_sequences(pack_documents(no_docs, path, 2), f"{scratch}/none").count() == 0
+
+
 def test_binary_lengths():
     for n in range(1, 2000):
         lengths = binary_lengths(n, 256)
