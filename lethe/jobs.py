@@ -22,6 +22,7 @@ from lethe.plans import backtest, expiry_changes
 from lethe.plans import options as opts
 from lethe.plans import recheck
 from lethe.plans import retention as plans
+from lethe.plans import small_file_merges, space_target, unmanaged
 from lethe.policy import RetentionPolicy, policy_from_options
 from lethe.actions.moves import save_plan
 from lethe.session import work_dir
@@ -91,6 +92,23 @@ def small_files_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dirs.small_files_report(read_inventory(spark, tables_dir))
 
 
+def small_file_merge_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which files of crowded directories to merge, up to one block at a time."""
+    return small_file_merges.small_file_merge_plan(read_inventory(spark, tables_dir))
+
+
+def space_target_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The coldest files to trash until storage is down to 80 percent, saved before any change."""
+    plan = space_target.space_target_plan(read_inventory(spark, tables_dir), DAILY_POLICY)
+    return save_plan(spark, plan, _scratch(spark, "space-plan"))
+
+
+def unmanaged_cleanup_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fewest moves that trash all expired files outside catalog tables, saved before any change."""
+    plan = unmanaged.unmanaged_cleanup_plan(read_inventory(spark, tables_dir), read_catalog(spark, tables_dir), DAILY_POLICY)
+    return save_plan(spark, plan, _scratch(spark, "unmanaged-plan"))
+
+
 def quota_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Directories with a quota against their name count and space use."""
     return dirs.quota_usage(read_inventory(spark, tables_dir))

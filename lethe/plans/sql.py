@@ -232,3 +232,54 @@ SELECT expire_days, count(path) AS planned_files, CAST(coalesce(sum(filesize), 0
 FROM periods LEFT JOIN judged ON used < TIMESTAMP '2026-11-30' - to_days(expire_days)
 GROUP BY expire_days
 """
+
+SPACE_TARGET_PLAN_SQL = f"""
+WITH f AS (
+  SELECT path, max(accesstime) AS accesstime, CAST(max(coalesce(filesize * replication, 0)) AS BIGINT) AS space, bool_and({eligible()}) AS ok
+  FROM fsimage WHERE replication > 0 GROUP BY path
+), r AS (
+  SELECT path, accesstime, space, sum(space) OVER (ORDER BY accesstime RANGE UNBOUNDED PRECEDING) AS freed,
+         sum(space) OVER (PARTITION BY accesstime) AS together
+  FROM f WHERE ok
+)
+SELECT path, accesstime, space, CAST(freed AS BIGINT) AS freed FROM r
+WHERE ((SELECT sum(space) FROM f) - freed + together) * 100 > (SELECT sum(space) FROM f) * 80
+"""
+
+UNMANAGED_CLEANUP_PLAN_SQL = f"""
+WITH {TABLES_CTE}, locations AS (
+  SELECT location FROM tc
+  UNION ALL
+  SELECT coalesce(s.location, regexp_replace(tc.location, '/+$', '') || '/' || p.part_name)
+  FROM hms_partitions p JOIN tc ON tc.tbl_id = p.tbl_id LEFT JOIN hms_sds s ON s.sd_id = p.sd_id
+), claims AS (
+  SELECT DISTINCT rtrim(regexp_replace(regexp_replace(location, '^[^/]*://[^/]*', ''), '/+', '/', 'g'), '/') AS path
+  FROM locations WHERE location IS NOT NULL
+), f AS (
+  SELECT path, max(coalesce(filesize, 0)) AS bytes, max(accesstime) AS accesstime, bool_and({eligible()}) AS ok
+  FROM fsimage WHERE replication > 0 OR (replication IS NULL AND path <> 'Path') GROUP BY path
+), beneath AS (
+  SELECT array_to_string(string_split(path, '/')[1:i], '/') AS dir, path
+  FROM (SELECT path, unnest(range(1, len(string_split(path, '/')) + 1)) AS i FROM f)
+), planned AS (
+  SELECT *, ok AND path NOT IN (SELECT b.path FROM beneath b JOIN claims c ON c.path = b.dir) AS goes FROM f
+), fixed AS (
+  SELECT path FROM claims
+  UNION
+  SELECT path FROM fsimage WHERE replication = 0 AND (nsquota > 0 OR dsquota > 0 OR position('/.Trash/' IN path || '/') > 0)
+), above_fixed AS (
+  SELECT DISTINCT array_to_string(string_split(path, '/')[1:i], '/') AS dir
+  FROM (SELECT path, unnest(range(1, len(string_split(path, '/')) + 1)) AS i FROM fixed)
+), whole AS (
+  SELECT b.dir, count(*) AS file_count, sum(p.bytes) AS bytes, max(p.accesstime) AS last_access
+  FROM beneath b JOIN planned p ON p.path = b.path
+  WHERE b.dir <> '' AND b.dir <> b.path AND b.dir NOT IN (SELECT dir FROM above_fixed)
+  GROUP BY b.dir HAVING bool_and(p.goes)
+), inside AS (
+  SELECT DISTINCT b.path FROM beneath b JOIN whole w ON w.dir = b.dir WHERE b.dir <> b.path
+)
+SELECT 'directory' AS kind, dir AS path, file_count, CAST(bytes AS BIGINT) AS bytes, last_access FROM whole
+WHERE regexp_extract(dir, '^(.*)/[^/]*$', 1) NOT IN (SELECT dir FROM whole)
+UNION ALL
+SELECT 'file', path, 1, CAST(bytes AS BIGINT), accesstime FROM planned WHERE goes AND path NOT IN (SELECT path FROM inside)
+"""
