@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_right, insort
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,18 +31,24 @@ def number_merges(cells: pd.DataFrame, block_bytes: int) -> pd.DataFrame:
     cells["first"] = cells["full"].cumsum() - cells["full"]
     last = int(cells["full"].sum())
     have = cells[cells["full"] > 0]
-    least = min(zip(have["least_bytes"], have["first"] + have["least_no"] + 1, strict=True), default=(block_bytes + 1, 0))
-    numbers, filled = [], None
+    least = min(zip(have["least_bytes"], have["first"] + have["least_no"] + 1, strict=True), default=None)
+    numbers, open_merges = [], []  # the latter by (bytes, number), in order
     for has_rest, size in zip(cells["has_rest"], cells["rest_bytes"], strict=True):
-        if has_rest:
-            if filled is None or filled + size > block_bytes:
-                least = least if filled is None else min(least, (filled, last))
-                last, filled = last + 1, 0
-            filled += size
-        numbers.append(last if has_rest else 0)
-    # All merges but the last are over half full, so only that one may still fit into another.
-    if filled is not None and filled + least[0] <= block_bytes:
-        numbers = [least[1] if n == last else n for n in numbers]
+        if not has_rest:
+            numbers.append(0)
+            continue
+        # The fullest merge that has room; a new one only if none has.
+        at = bisect_right(open_merges, (block_bytes - size, math.inf)) - 1
+        if at < 0:
+            last += 1
+        filled, number = open_merges.pop(at) if at >= 0 else (0, last)
+        insort(open_merges, (filled + size, number))
+        numbers.append(number)
+    # No two of these fit together, and only the emptiest may still fit into a full one. The last number then takes its place.
+    if open_merges and least and open_merges[0][0] + least[0] <= block_bytes:
+        emptiest = open_merges[0][1]
+        moved = {emptiest: least[1]} | ({last: emptiest} if last != emptiest else {})
+        numbers = [moved.get(n, n) for n in numbers]
     cells["rest_no"] = numbers
     return cells[["dir", "times", "part", "full", "first", "rest_no"]]
 
@@ -59,10 +68,11 @@ def small_file_merge_plan(
     there are less than twice as many as needed. Output: path, dir, filesize
     and merge_no, from 1 in each directory.
 
-    Of files that fit into a block ``times`` times but not twice as often, that
-    many always fill more than half of it. So files are only counted off within
-    their size class, in as many tasks as a directory needs; what is left over,
-    less than a block for each class and part, is put together per directory.
+    If a file fits into a block ``times`` times, but not much more often, that
+    many of its kind nearly fill one, and always more than half of it. So files
+    are only counted off within their size class, in as many tasks as a
+    directory needs; what is left over, less than a block for each class and
+    part, is put together per directory.
     """
     spark = inventory.sparkSession
     ship_package(spark)
@@ -71,9 +81,10 @@ def small_file_merge_plan(
     for suffix in avoid_suffixes:
         files = files.where(~F.col("path").endswith(suffix))
     files = files.where(F.col("filesize") < block_bytes).withColumn("dir", parent_dir("path")).join(crowded, "dir")
-    # The greatest power of two that is not over block / size; 0 for empty files, which never fill anything.
+    # How often a file fits into a block, with all but the first three binary digits cleared; 0 for empty files, which never fill anything.
     fits = F.when(F.col("filesize") > 0, F.floor(F.lit(block_bytes) / F.col("filesize"))).otherwise(0)
-    times = F.when(fits > 0, F.pow(F.lit(2), F.length(F.bin(fits)) - 1)).otherwise(0).cast("bigint")
+    unit = F.pow(F.lit(2), F.greatest(F.length(F.bin(fits)) - 3, F.lit(0)))
+    times = (F.floor(fits / unit) * unit).cast("bigint")
     cell = ["dir", "times", "part"]
     files = files.select("path", "dir", "filesize", times.alias("times"), F.pmod(F.xxhash64("path"), F.col("parts")).alias("part"))
     at = F.row_number().over(Window.partitionBy(*cell).orderBy("path")) - 1
