@@ -1,6 +1,7 @@
 """Counting, encoding, packing and storing token ids, held against the tokenizer libraries."""
 
 import os
+import time
 
 import numpy as np
 import pytest
@@ -101,6 +102,16 @@ def test_coded_ids_come_back(n, most):
     assert (unpack_ids(pack_ids(ids)) == ids).all()
 
 
+def test_a_million_ids_are_coded_in_seconds_and_close_to_their_entropy():
+    ids = np.minimum(np.random.default_rng(1).zipf(1.3, 1 << 20), 50_000)
+    before = time.process_time()
+    data = pack_ids(ids)
+    assert (unpack_ids(data) == ids).all()
+    assert time.process_time() - before < 10
+    shares = np.unique(ids, return_counts=True)[1] / len(ids)
+    assert 8 * len(data) < 1.06 * len(ids) * -(shares * np.log2(shares)).sum()
+
+
 def test_predictable_ids_shrink_and_damage_is_found():
     data = pack_ids(np.tile([5, 700, 40_000], 5000))
     assert len(data) < 3000
