@@ -32,12 +32,20 @@ def conventional_location(table_location, part_name):
     return F.concat(_strip_trailing_slash(table_location), F.lit("/"), part_name)
 
 
+def storage_locations(catalog: Catalog) -> DataFrame:
+    """The location of every storage descriptor, to be joined on ``sd_id`` without a broadcast.
+
+    There is one for each partition. Stored paths compress so well that the
+    files look small enough to broadcast when their rows fill the memory.
+    """
+    return catalog.sds.select("sd_id", "location").hint("merge")
+
+
 def table_rows(catalog: Catalog) -> DataFrame:
     """Tables joined to their database and storage descriptor (inner joins)."""
     t = catalog.tbls.select("tbl_id", "db_id", "sd_id", "tbl_name", "tbl_type")
     d = catalog.dbs.select("db_id", F.col("name").alias("dbname"))
-    s = catalog.sds.select("sd_id", "location")
-    return t.join(d, "db_id").join(s, "sd_id")
+    return t.join(d, "db_id").join(storage_locations(catalog), "sd_id")
 
 
 def table_catalog(catalog: Catalog) -> DataFrame:
@@ -64,7 +72,7 @@ def partition_rows(catalog: Catalog, own_sd_join: str = "inner") -> DataFrame:
     """Partitions with table, database, table location and own location."""
     p = catalog.partitions.select("part_id", "tbl_id", F.col("sd_id").alias("part_sd_id"), "part_name")
     t = table_rows(catalog).select("tbl_id", "dbname", "tbl_name", F.col("location").alias("table_location"))
-    own = catalog.sds.select(F.col("sd_id").alias("part_sd_id"), F.col("location").alias("own_location"))
+    own = storage_locations(catalog).select(F.col("sd_id").alias("part_sd_id"), F.col("location").alias("own_location"))
     rows = p.join(t, "tbl_id").join(own, "part_sd_id", own_sd_join)
     return rows.withColumn(
         "part_location",

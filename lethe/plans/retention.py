@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lethe.functions.partitions import partition_clause, partition_pairs, qualified_name, quoted_table
 from lethe.functions.paths import cluster_path, explode_prefixes, parent_dir
 from lethe.functions.times import is_known_text, known_time
-from lethe.operators.catalog import VIEW_TYPE, conventional_location, table_rows
+from lethe.operators.catalog import VIEW_TYPE, conventional_location, storage_locations, table_rows
 from lethe.operators.directories import expired_directories, file_identities, rollup_to_ancestors
 from lethe.operators.files import file_cleanup_plan, file_cleanup_plan_literal
 from lethe.policy import RetentionPolicy
@@ -33,7 +33,7 @@ def _partition_locations(catalog: Catalog) -> DataFrame:
     """
     p = catalog.partitions.select("part_id", "tbl_id", F.col("sd_id").alias("part_sd_id"), "part_name")
     t = table_rows(catalog).select("tbl_id", "dbname", "tbl_name", F.col("location").alias("table_location"))
-    own = catalog.sds.select(F.col("sd_id").alias("part_sd_id"), F.col("location").alias("own_location"))
+    own = storage_locations(catalog).select(F.col("sd_id").alias("part_sd_id"), F.col("location").alias("own_location"))
     rows = p.join(t, "tbl_id").join(own, "part_sd_id", "left")
     return rows.withColumn(
         "part_location",
@@ -43,7 +43,7 @@ def _partition_locations(catalog: Catalog) -> DataFrame:
 
 def _objects(catalog: Catalog, root_uri: str) -> DataFrame:
     """Every table and partition location on this cluster: (kind, id, tbl_id, path)."""
-    tables = catalog.tbls.select("tbl_id", "sd_id").join(catalog.sds.select("sd_id", "location"), "sd_id").select(
+    tables = catalog.tbls.select("tbl_id", "sd_id").join(storage_locations(catalog), "sd_id").select(
         F.lit("table").alias("kind"), F.col("tbl_id").alias("id"), "tbl_id", cluster_path("location", root_uri).alias("path")
     )
     parts = _partition_locations(catalog).select(

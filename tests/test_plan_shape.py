@@ -1,11 +1,15 @@
 """Physical plan shape of the cleanup plans, and the safety law they must keep."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from lethe import jobs
 from lethe.functions.paths import cluster_path
-from lethe.sources.tables import read_inventory
+from lethe.operators.catalog import catalog_objects, partition_catalog, table_rows
+from lethe.plans.retention import _objects
+from lethe.sources.tables import read_catalog, read_inventory
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
 
@@ -42,6 +46,13 @@ def test_plans_have_no_python_or_cross_joins(spark, sf, name):
     assert not any(k in plan for k in FORBIDDEN), name
 
 
+@pytest.mark.parametrize("objects", [table_rows, partition_catalog, catalog_objects, lambda catalog: _objects(catalog, "hdfs://cluster")])
+def test_storage_locations_are_never_broadcast(spark, sf, objects):
+    """There are as many as partitions, and their files are far smaller than their rows."""
+    joins = re.findall(r"(\w+Join) \[(?:part_)?sd_id", physical(objects(read_catalog(spark, sf))))
+    assert joins and set(joins) == {"SortMergeJoin"}
+
+
 def test_directory_rollup_is_hash_aggregated(spark, sf):
     plan = physical(jobs.expired_directories(spark, sf))
     assert "SortAggregate" not in plan
