@@ -35,19 +35,20 @@ def retention_backtest(dumps: DataFrame, policy: RetentionPolicy, periods: Itera
     newer, older = (named + [None, None])[:2]
     lines = parse_dump_lines(dumps.where(F.col("dump_file").isin(named))).where(F.col("status") == "ok")
 
-    def last_line(name: str | None, *columns: str):
-        there = F.col("dump_file") == F.lit(name)
-        return F.max_by(F.when(there, F.struct(*columns)), F.when(there, F.col("line_no")))
+    def last_line(name: str | None, prefix: str, *columns: str):
+        # Column by column: aggregates of numbers and times are hashed, those of structs sort all lines.
+        line_no = F.when(F.col("dump_file") == F.lit(name), F.col("line_no"))
+        return [F.max_by(c, line_no).alias(f"{prefix}_{c}") for c in columns]
 
     paths = lines.groupBy("path").agg(
-        last_line(older, "replication", "accesstime", "modificationtime", "filesize").alias("old"),
-        last_line(newer, "accesstime", "modificationtime").alias("new"),
+        *last_line(older, "old", "replication", "accesstime", "modificationtime", "filesize"),
+        *last_line(newer, "new", "accesstime", "modificationtime"),
     )
-    known = (F.col("old.accesstime") >= F.lit(KNOWN_TIME_FLOOR)) & (F.col("old.modificationtime") >= F.lit(KNOWN_TIME_FLOOR))
-    later = (F.col("new.accesstime") > F.col("old.accesstime")) | (F.col("new.modificationtime") > F.col("old.modificationtime"))
-    files = paths.where((F.col("old.replication") > 0) & known & policy.targeted() & ~policy.protected()).select(
-        F.greatest("old.accesstime", "old.modificationtime").alias("last_use"),
-        F.coalesce("old.filesize", F.lit(0)).alias("bytes"),
+    known = (F.col("old_accesstime") >= F.lit(KNOWN_TIME_FLOOR)) & (F.col("old_modificationtime") >= F.lit(KNOWN_TIME_FLOOR))
+    later = (F.col("new_accesstime") > F.col("old_accesstime")) | (F.col("new_modificationtime") > F.col("old_modificationtime"))
+    files = paths.where((F.col("old_replication") > 0) & known & policy.targeted() & ~policy.protected()).select(
+        F.greatest("old_accesstime", "old_modificationtime").alias("last_use"),
+        F.coalesce("old_filesize", F.lit(0)).alias("bytes"),
         F.coalesce(later, F.lit(False)).alias("needed"),
     )
 

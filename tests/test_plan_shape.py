@@ -69,3 +69,8 @@ def test_safe_plans_never_hold_a_live_protected_or_unknown_file(spark, sf):
     bad = blockers.join(planned, F.col("path").startswith(F.concat(F.col("dir"), F.lit("/"))))
     assert bad.count() == 0
     assert planned.count() > 0
+
+
+def test_backtest_splits_each_dump_line_once(spark, sf):
+    """Its filters name parsed columns many times."""
+    assert physical(jobs.retention_backtest(spark, sf)).count("split(line") == 1
