@@ -9,7 +9,8 @@ from lethe import jobs
 from lethe.functions.paths import cluster_path
 from lethe.operators.catalog import catalog_objects, partition_catalog, table_rows
 from lethe.plans.retention import _objects
-from lethe.sources.tables import read_catalog, read_inventory
+from lethe.sources.inventory import access_recording_check
+from lethe.sources.tables import read_catalog, read_inventory, read_table
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
 
@@ -74,3 +75,10 @@ def test_safe_plans_never_hold_a_live_protected_or_unknown_file(spark, sf):
 def test_backtest_splits_each_dump_line_once(spark, sf):
     """Its filters name parsed columns many times."""
     assert physical(jobs.retention_backtest(spark, sf)).count("split(line") == 1
+
+
+@pytest.mark.parametrize("job", [access_recording_check])
+def test_dump_lines_are_never_dealt_out_by_dump(spark, sf, job):
+    """One task would read a whole dump."""
+    plan = physical(job(read_table(spark, sf, "fsimage_dumps")))
+    assert not re.search(r"Join \[dump_file", plan)
