@@ -9,7 +9,7 @@ from lethe import jobs
 from lethe.functions.paths import cluster_path
 from lethe.operators.catalog import catalog_objects, partition_catalog, table_rows
 from lethe.plans.retention import _objects
-from lethe.sources.inventory import access_recording_check
+from lethe.sources.inventory import access_recording_check, history_batch
 from lethe.sources.tables import read_catalog, read_inventory, read_table
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
@@ -77,7 +77,7 @@ def test_backtest_splits_each_dump_line_once(spark, sf):
     assert physical(jobs.retention_backtest(spark, sf)).count("split(line") == 1
 
 
-@pytest.mark.parametrize("job", [access_recording_check])
+@pytest.mark.parametrize("job", [access_recording_check, history_batch])
 def test_dump_lines_are_never_dealt_out_by_dump(spark, sf, job):
     """One task would read a whole dump."""
     plan = physical(job(read_table(spark, sf, "fsimage_dumps")))
