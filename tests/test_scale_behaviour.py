@@ -4,7 +4,9 @@ import os
 
 from pyspark.sql import functions as F
 
+from lethe.functions import paths
 from lethe.operators.directories import directory_size_rollup, expired_directories
+from lethe.plans import retention
 from lethe.sources.tables import read_table
 from tests.test_edge_cases import POLICY
 
@@ -48,3 +50,21 @@ def test_reading_a_table_adds_no_exchange(spark, scratch):
         folder = os.path.join(scratch, f"tables-{files}")
         made_up_inventory(spark, 2000).repartition(files).write.parquet(os.path.join(folder, "fsimage.parquet"))
         assert "Exchange" not in read_table(spark, folder, "fsimage")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_items_are_never_joined_on_the_root(spark, monkeypatch):
+    """All of them lie beneath it, so one task would get them all."""
+    explode, joined = paths.explode_prefixes, []
+
+    def watched(df, col, out, *args, **kwargs):
+        prefixes = explode(df, col, out, *args, **kwargs)
+        joined.append(prefixes.where(F.col(out).isin("", "/")))
+        return prefixes
+
+    for module in (paths, retention):
+        monkeypatch.setattr(module, "explode_prefixes", watched)
+    items = [("file", "/a/b/f"), ("file", "/c"), ("file", "/cd"), ("table", "hdfs://cluster/a"), ("partition", "hdfs://cluster/a")]
+    reduced = lambda rows: sorted(map(tuple, retention.nested_target_reduction(spark.createDataFrame(rows, "kind string, location string")).collect()))
+    assert reduced(items) == [("file", "/c"), ("file", "/cd"), ("partition", "/a"), ("table", "/a")]
+    assert reduced([*items, ("table", "hdfs://cluster/")]) == [("table", "")]
+    assert joined and all(names.isEmpty() for names in joined)
